@@ -6,7 +6,6 @@ table sets; it must be set, the tests pick no folder of their own.
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from pathlib import Path
@@ -41,6 +40,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -82,39 +82,38 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
         con.close()
 
 
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return float(f"{value:.9g}")
-    if isinstance(value, pd.Timestamp):
-        if value.tzinfo is not None:
-            value = value.tz_convert("UTC").tz_localize(None)
-        return value.to_pydatetime()
-    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
-        return _norm(value.item())
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(value, "isoformat") and getattr(value, "tzinfo", None) is not None:
-        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = [tuple(_norm(v) for v in row) for row in frame[columns].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 6) -> None:
+    """Equal as multisets of rows over the same column names, in any order.
 
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
-    """Equal as multisets of rows over the same column names (order-free)."""
+    Doubles compare after rounding to ``digits`` decimals and timestamps as UTC
+    wall-clock times.
+    """
     assert sorted(actual.columns) == sorted(expected.columns), (list(actual.columns), list(expected.columns))
-    columns = list(expected.columns)
-    got, want = rows_of(actual, columns), rows_of(expected, columns)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
+    assert len(actual) == len(expected), (len(actual), len(expected))
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("actual_rows", actual)
+    con.register("expected_rows", expected)
+
+    def select(table: str) -> str:
+        types = dict(con.execute(f"SELECT column_name, column_type FROM (DESCRIBE {table})").fetchall())
+        parts = []
+        for c in expected.columns:
+            t = types[c].upper()
+            if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
+                parts.append(f'round(CAST("{c}" AS DOUBLE), {digits}) AS "{c}"')
+            elif t.startswith("TIMESTAMP"):
+                parts.append(f'CAST("{c}" AS TIMESTAMP) AS "{c}"')
+            elif t.startswith("INT") or t in ("BIGINT", "SMALLINT", "TINYINT", "HUGEINT"):
+                parts.append(f'CAST("{c}" AS BIGINT) AS "{c}"')
+            else:
+                parts.append(f'"{c}"')
+        return f"SELECT {', '.join(parts)} FROM {table}"
+
+    try:
+        a, e = select("actual_rows"), select("expected_rows")
+        extra = con.execute(f"{a} EXCEPT ALL {e} LIMIT 5").fetchall()
+        missing = con.execute(f"{e} EXCEPT ALL {a} LIMIT 5").fetchall()
+    finally:
+        con.close()
+    assert not extra and not missing, {"unexpected": extra, "missing": missing}
