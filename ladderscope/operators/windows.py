@@ -18,12 +18,16 @@ def counter_delta(
     10, 4, 3, 0, NULL, 8.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(counter).over(w)
-    return df.withColumn(
-        out,
-        F.when(counter.isNull(), F.lit(None))
-        .when(prev.isNull() | (counter < prev), counter)
-        .otherwise(counter - prev),
+    prev = F.col("__prev")
+    return (
+        df.withColumn("__prev", F.lag(counter).over(w))
+        .withColumn(
+            out,
+            F.when(counter.isNull(), F.lit(None))
+            .when(prev.isNull() | (counter < prev), counter)
+            .otherwise(counter - prev),
+        )
+        .drop("__prev")
     )
 
 

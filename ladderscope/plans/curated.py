@@ -162,9 +162,10 @@ def balance_frames(reports: DataFrame) -> DataFrame:
 def team_snapshots(raw: DataFrame) -> DataFrame:
     """One snapshot per team per UTC day, decoded, with the day's increment of games.
 
-    The raw rows are hash-partitioned by team once; both the per-day deduplication
-    window (team, day) and the increment window (team) reuse that partitioning, so
-    the table is shuffled a single time.
+    The per-day deduplication keeps each map partition's newest row per team and
+    day before its shuffle, so a team with a huge share of the raw rows is reduced
+    to one row per day before any task sees all of it; the increment window then
+    shuffles only the deduplicated rows (one per team and day).
     """
     m = F.get(F.col("members"), 0)
     rows = raw.select(
@@ -190,12 +191,26 @@ def team_snapshots(raw: DataFrame) -> DataFrame:
         "last_played",
         "global_rank",
         "region_rank",
-    ).repartition("team_id")
-    daily = latest_per_key(rows, ["team_id", "snapshot_date"], newest())
+    )
+    daily = latest_per_key(rows, ["team_id", "snapshot_date"], snapshot_order())
     played = F.col("wins") + F.col("losses")
     return counter_delta(daily, ["team_id"], ["snapshot_date"], played, "games_delta")
 
 
+#: Output columns that break ties between rows of the same fetch and file.
+_SNAPSHOT_TIE_BREAK = [
+    "last_played", "wins", "losses", "rating", "league", "tier", "division_id", "global_rank",
+    "region_rank", "season_bnet_id", "legacy_uid", "region", "character_id", "character_name",
+    "pro_id", "pro_nickname",
+]
+
+
+def snapshot_order() -> list[F.Column]:
+    """Newest first; two rows of one fetch and file that still differ prefer the later
+    last game and then the greater values, so the kept row never depends on row order."""
+    return [*newest(), *[F.col(c).desc_nulls_last() for c in _SNAPSHOT_TIE_BREAK]]
+
+
 TEAM_SNAPSHOT_COLUMNS = [
     "team_id", "snapshot_date", "ingest_ts", "season_bnet_id", "legacy_uid", "region", "league", "tier",
     "division_id", "rating", "wins", "losses", "character_id", "character_name", "pro_id", "pro_nickname",

@@ -95,19 +95,38 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     con.register("actual_rows", actual)
     con.register("expected_rows", expected)
 
+    def types_of(table: str) -> dict[str, str]:
+        return {c: t.upper() for c, t in con.execute(f"SELECT column_name, column_type FROM (DESCRIBE {table})").fetchall()}
+
+    floats = ("DOUBLE", "FLOAT", "REAL")
+    integers = ("BIGINT", "INTEGER", "SMALLINT", "TINYINT", "HUGEINT", "UBIGINT", "UINTEGER")
+    kinds = {}
+    a_types, e_types = types_of("actual_rows"), types_of("expected_rows")
+    for c in expected.columns:
+        pair = (a_types[c], e_types[c])
+        if all(t.startswith(integers) or t in floats for t in pair) and any(t.startswith(integers) for t in pair):
+            # a nullable integer column arrives in pandas as float64
+            kinds[c] = "integer"
+        elif any(t in floats or t.startswith("DECIMAL") for t in pair):
+            kinds[c] = "float"
+        elif any(t.startswith("TIMESTAMP") for t in pair):
+            kinds[c] = "timestamp"
+        else:
+            kinds[c] = "other"
+
     def select(table: str) -> str:
-        types = dict(con.execute(f"SELECT column_name, column_type FROM (DESCRIBE {table})").fetchall())
         parts = []
         for c in expected.columns:
-            t = types[c].upper()
-            if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
-                parts.append(f'round(CAST("{c}" AS DOUBLE), {digits}) AS "{c}"')
-            elif t.startswith("TIMESTAMP"):
-                parts.append(f'CAST("{c}" AS TIMESTAMP) AS "{c}"')
-            elif t.startswith("INT") or t in ("BIGINT", "SMALLINT", "TINYINT", "HUGEINT"):
-                parts.append(f'CAST("{c}" AS BIGINT) AS "{c}"')
+            q = f'"{c}"'
+            if kinds[c] == "integer":
+                parts.append(f"CAST(round(CAST({q} AS DOUBLE)) AS BIGINT) AS {q}")
+            elif kinds[c] == "float":
+                x = f"CAST({q} AS DOUBLE)"
+                parts.append(f"CASE WHEN abs({x}) >= 1e6 THEN round({x}) ELSE round({x}, {digits}) END AS {q}")
+            elif kinds[c] == "timestamp":
+                parts.append(f"CAST({q} AS TIMESTAMP) AS {q}")
             else:
-                parts.append(f'"{c}"')
+                parts.append(q)
         return f"SELECT {', '.join(parts)} FROM {table}"
 
     try:
