@@ -285,14 +285,23 @@ def export_patch_event(spark, tables_dir):
 
 
 def publish_web_data(spark, tables_dir):
-    """Publish the four exports and the metadata stamp; one row per dataset written."""
+    """Publish the four exports and the metadata stamp; one row per dataset written.
+
+    The matchup frames and the profile feed three of the four exports, so they are
+    written once below the run folder and the exports scan them from there.
+    """
+    root = new_run_root(spark, "web")
+    inputs = Inputs(spark, tables_dir)
+    frames = replace_table(A.matchup_frames(inputs.balance_frames()), root, "matchup_frames")
+    profile = replace_table(A.balance_profile(frames), root, "balance_profile")
+    releases = _releases(inputs)
     datasets = {
-        "profile": export_profile(spark, tables_dir),
-        "game_length": export_game_length(spark, tables_dir),
-        "season_delta": export_season_delta(spark, tables_dir),
-        "patch_event": export_patch_event(spark, tables_dir),
+        "profile": X.export_profile(profile),
+        "game_length": X.export_game_length(A.balance_by_game_length(frames)),
+        "season_delta": X.export_season_delta(A.balance_season_delta(profile, inputs.dim_season(), releases)),
+        "patch_event": X.export_patch_event(A.patch_event_study(releases, inputs.pro_matches())),
     }
-    paths = export.publish(datasets, new_run_root(spark, "web"))
+    paths = export.publish(datasets, f"{root}/site")
     return export.published_counts(spark, paths)
 
 
