@@ -14,11 +14,12 @@ def stringify(df: DataFrame) -> DataFrame:
 def export_json(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as JSON lines with string values below ``root/name``; NULL fields kept.
 
-    The dataset is written by the executors (no collect); its folder is replaced in
-    full, so a publication never mixes rows of two runs.
+    The dataset is written by the executors (no collect) into a new folder of the
+    run; an existing folder makes the write fail, so a publication never mixes rows
+    of two runs and never removes an earlier one.
     """
     path = f"{root.rstrip('/')}/{name}"
-    stringify(df).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    stringify(df).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 

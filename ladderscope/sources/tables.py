@@ -45,11 +45,12 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
 def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Rebuild ``root/name`` in full from ``df`` and return the stored table.
 
-    ``root`` is a run's own layer folder, so the overwrite only ever replaces output
-    of the same run. Reading back cuts the lineage: later steps scan Parquet.
+    ``root`` is a run's own fresh layer folder: the write fails rather than replace
+    a table that is already there, so no earlier output is ever removed. Reading back
+    cuts the lineage: later steps scan Parquet.
     """
     path = f"{root.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
