@@ -6,6 +6,7 @@ table sets; it must be set, the tests pick no folder of their own.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 from pathlib import Path
@@ -82,6 +83,37 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
         con.close()
 
 
+def _plain(value):
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in sorted(value.items())}
+    if hasattr(value, "asDict"):
+        return _plain(value.asDict(recursive=True))
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, (str, bytes))):
+        items = value.tolist() if hasattr(value, "tolist") else value
+        return [_plain(v) for v in items]
+    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
+        value = value.item()
+    if isinstance(value, float):
+        # nested integers may arrive as floats, and missing values as NaN
+        if value != value:
+            return None
+        if value.is_integer():
+            return int(value)
+    return value
+
+
+def _canonical_nested(frame: pd.DataFrame) -> pd.DataFrame:
+    """Nested values (arrays, structs) as canonical JSON text, so both sides compare alike."""
+    out = frame.copy()
+    for c in out.columns:
+        if out[c].dtype == object and any(
+            isinstance(v, (dict, list, tuple)) or hasattr(v, "tolist") or hasattr(v, "asDict")
+            for v in out[c].dropna().head(50)
+        ):
+            out[c] = [None if v is None else json.dumps(_plain(v), sort_keys=True, default=str) for v in out[c]]
+    return out
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 6) -> None:
     """Equal as multisets of rows over the same column names, in any order.
 
@@ -90,6 +122,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     """
     assert sorted(actual.columns) == sorted(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
+    actual, expected = _canonical_nested(actual), _canonical_nested(expected)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     con.register("actual_rows", actual)
