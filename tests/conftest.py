@@ -90,6 +90,9 @@ def _plain(value):
         return _plain(value.asDict(recursive=True))
     if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, (str, bytes))):
         items = value.tolist() if hasattr(value, "tolist") else value
+        if items and all(isinstance(v, tuple) and len(v) == 2 for v in items):
+            # a map arrives from Spark as (key, value) pairs
+            return {str(k): _plain(v) for k, v in sorted(items, key=lambda kv: str(kv[0]))}
         return [_plain(v) for v in items]
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         value = value.item()
