@@ -382,12 +382,14 @@ def rating_distribution_by_league(snapshots: DataFrame) -> DataFrame:
 def character_career_summary(snapshots: DataFrame) -> DataFrame:
     """Per character: seasons, teams and races played, games, peak and latest rating.
 
-    Seasons, teams and races of one character are small sets, collected per group.
+    Seasons and teams are counted as distinct values with partial aggregation, so a
+    character with a very long history is never gathered into one set; the races
+    of a character are at most four, collected per group.
     """
     rows = snapshots.where(F.col("character_id").isNotNull())
     agg = rows.groupBy("character_id").agg(
-        F.size(F.collect_set("season_bnet_id")).cast("bigint").alias("seasons"),
-        F.size(F.collect_set("team_id")).cast("bigint").alias("teams"),
+        F.count_distinct("season_bnet_id").alias("seasons"),
+        F.count_distinct("team_id").alias("teams"),
         F.sort_array(F.collect_set("race")).alias("races"),
         F.sum("games_delta").alias("total_games"),
         F.max("rating").alias("peak_rating"),
