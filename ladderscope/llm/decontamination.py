@@ -100,7 +100,7 @@ def _scanner(block: int, items: list[tuple[str | None, str | None]]):
             _automata[key] = build_automaton(items)
         automaton = _automata[key]
         for batch in batches:
-            ids, texts, earlier_hits, earlier_items = (batch.column(k) for k in range(4))
+            row, texts, earlier_hits, earlier_items = (batch.column(k) for k in range(4))
             counts, hits, found = [], [], []
             for text, old_hits, old_items in zip(texts, earlier_hits, earlier_items, strict=True):
                 words = normal_words(text.as_py())
@@ -112,8 +112,8 @@ def _scanner(block: int, items: list[tuple[str | None, str | None]]):
                 hits.append([x for r in ranges for x in r])
                 found.append(sorted({*old_items.as_py(), *(str(n) for n in names if n is not None)}))
             yield pa.RecordBatch.from_arrays(
-                [ids, texts, pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.string()))],
-                names=["doc_id", "text", "n_words", "hits", "items"],
+                [row, texts, pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.string()))],
+                names=["row", "text", "n_words", "hits", "items"],
             )
 
     return run
@@ -129,11 +129,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, folder: RunFolder) ->
     An item without an id marks words but has no name to list; rows that repeat an id are
     one item. Null texts have no words.
     """
+    return _scan_rows(docs.select("doc_id", "text"), benchmark, folder).select("row.doc_id", "text", "n_words", "n_hit", "items", "hits")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, folder: RunFolder) -> DataFrame:
+    """The rows of ``docs`` that are not ``contaminated``, with all their columns."""
+    clean = _scan_rows(docs, benchmark, folder).filter(~contaminated())
+    return clean.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _scan_rows(docs: DataFrame, benchmark: DataFrame, folder: RunFolder) -> DataFrame:
+    """The hits of every text; ``row`` holds the other columns."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_BYTES))
     found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"),
         "text",
         F.array().cast("array<long>").alias("hits"),
         F.array().cast("array<string>").alias("items"),
@@ -143,14 +154,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, folder: RunFolder) ->
         rows = sorted(((r.item_id, r.text) for r in own.toLocalIterator()), key=str)
         if block:
             found = folder.store(found, "hits").drop("n_words")
-        found = found.mapInArrow(_scanner(block, rows), f"doc_id long, text string, {_SCHEMA}")
+        row = found.schema["row"].dataType.simpleString()
+        found = found.mapInArrow(_scanner(block, rows), f"row {row}, text string, {_SCHEMA}")
     ends = F.filter("hits", lambda _, k: k % 2 == 1)
     starts = F.filter("hits", lambda _, k: k % 2 == 0)
 
     def total_of(values: Column) -> Column:
         return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    return found.select("doc_id", "text", "n_words", (total_of(ends) - total_of(starts)).alias("n_hit"), "items", "hits")
+    return found.select("row", "text", "n_words", (total_of(ends) - total_of(starts)).alias("n_hit"), "items", "hits")
 
 
 def contaminated() -> Column:

@@ -107,8 +107,8 @@ def sampling_plan(measured: DataFrame, folder: RunFolder) -> DataFrame:
 
 
 def rank(u: Column, odds: Column) -> Column:
-    """Pareto rank: random odds divided by inclusion odds."""
-    return u / (1 - u) / odds
+    """Pareto rank: random odds divided by inclusion odds; null where nothing is sampled."""
+    return F.try_divide(u / (1 - u), odds)
 
 
 def times_taken(u: Column) -> Column:

@@ -236,3 +236,10 @@ def near_duplicate_groups(docs: DataFrame, folder: RunFolder, similarity_percent
     component = F.when(F.col("n_shingles") > 0, F.least("component", "doc_id")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, folder: RunFolder, similarity_percent: int = 75) -> DataFrame:
+    """One document of each group, with all its columns; repeated rows stay once."""
+    groups = near_duplicate_groups(docs, folder, similarity_percent)
+    kept = groups.filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -235,18 +235,15 @@ def base_failed() -> Column:
     return few | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, folder: RunFolder) -> DataFrame:
-    """Every row of ``docs`` with its counts, ``base_failed`` and the verdict ``kept``.
-
-    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (1
-    good, 0 poor, others are ignored); further columns are ignored. A null text has no
-    words and fails the base rules. Documents without an id are judged like all others.
-    """
+def count_statistics(docs: DataFrame, folder: RunFolder) -> DataFrame:
+    """``doc_id``, the ``COUNTS`` and ``base_failed`` of every document, stored."""
     fields = ", ".join(f"{c} long" for c in COUNTS)
-    counted = folder.store(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_statistics_batches, f"doc_id long, {fields}"),
-        "statistics",
-    ).withColumn("base_failed", base_failed())
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return folder.store(texts.mapInArrow(_statistics_batches, f"doc_id long, {fields}"), "statistics").withColumn("base_failed", base_failed())
+
+
+def learn_rules(counted: DataFrame, labels: DataFrame) -> list[tuple[int, IsolationForest, float]]:
+    """Fit forests and thresholds on labelled documents that pass the base rules."""
     labelled = (
         counted.filter("not base_failed")
         .join(labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
@@ -256,13 +253,41 @@ def judge_quality(docs: DataFrame, labels: DataFrame, folder: RunFolder) -> Data
         .toPandas()
     )
     rows = features({c: labelled[c].to_numpy() for c in COUNTS})
-    rules = fit_rules(rows, labelled["quality"].to_numpy() == 1)
+    return fit_rules(rows, labelled["quality"].to_numpy() == 1)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, folder: RunFolder) -> DataFrame:
+    """Every row of ``docs`` with its counts, ``base_failed`` and the verdict ``kept``.
+
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (1
+    good, 0 poor, others are ignored); further columns are ignored. A null text has no
+    words and fails the base rules. Documents without an id are judged like all others.
+    """
+    counted = count_statistics(docs, folder)
+    rules = learn_rules(counted, labels)
 
     @F.pandas_udf("boolean")
     def isolated(counts: pd.DataFrame) -> pd.Series:
         return pd.Series(anomalous(features({c: counts[c].to_numpy() for c in COUNTS}), rules))
 
-    # judged for all rows, so the base rules stay plain expressions
-    return counted.withColumn("isolated", isolated(F.struct(*COUNTS))).select(
-        "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & ~F.col("isolated")).alias("kept")
-    )
+    verdicts = counted.withColumn("isolated", isolated(F.struct(*COUNTS)))
+    return verdicts.select("doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & ~F.col("isolated")).alias("kept"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, folder: RunFolder) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Each text is judged where it is, so none is moved.
+    """
+    rules = learn_rules(count_statistics(docs, folder), labels)
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        verdicts = [np.zeros(0, dtype=bool)]
+        for chunk in chunks(texts):
+            counts = statistics(chunk)
+            failed = (counts["n_words"] < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"])
+            verdicts.append(~failed & ~anomalous(features(counts), rules))
+        return pa.array(np.concatenate(verdicts))
+
+    return docs.filter(good("text"))

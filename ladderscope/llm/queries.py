@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderscope.llm import decontamination, mixing, sharding, token_files
+from ladderscope.llm.html_text import extract_main_text
+from ladderscope.llm.language_model import score_documents
 from ladderscope.llm.near_duplicates import near_duplicate_groups
+from ladderscope.llm.personal_data import KINDS, find_personal_data
 from ladderscope.llm.quality import judge_quality
 from ladderscope.llm.storage import RunFolder
 from ladderscope.sources.tables import read_table
 
 
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of every document, and whether rules and isolation forests keep it."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
@@ -50,11 +58,29 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_documents(spark, path)
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under a model of the other documents."""
+    return score_documents(read_table(spark, tables_dir, "documents"), RunFolder(spark, "language-model"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and the one document that stays of each."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), RunFolder(spark, "near-duplicates"))
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document; counts and digest cover the strict finds."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from every document."""
     return mixing.mixed_sizes(read_table(spark, tables_dir, "documents"), RunFolder(spark, "mixing"))
