@@ -14,6 +14,7 @@ at all, on any file system, also when executors are lost while they write.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 SEGMENT_TOKENS = 1 << 20
 SAMPLE_EVERY = 256
 #: Words whose token ids a worker remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+#: Words that are encoded in one call of the tokenizer.
+JOINED_WORDS = 100
 
 SEGMENT_SCHEMA = (
     "first_id long, last_id long, number long, n_tokens long, doc_ids array<long>, id_bytes int, ids binary, "
@@ -94,7 +97,8 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words one after another, so each frequent
     word is encoded once. Only spaces and line feeds separate words here; whatever else
-    stands between them is left to the tokenizer.
+    stands between them is left to the tokenizer. Where the tokenizer ignores case, or
+    separates letters from a comma or full stop after them, words share more of the work.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -103,20 +107,79 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian numbers of ``dtype``; null counts as empty."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known = {}
-            new = set().union(*split)
-        words = sorted(new)
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, tokens in zip(words, encoded, strict=True):
-            self._known[word] = np.array(tokens.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_piece = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._ends_piece[[i for token, i in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+        letters = string.ascii_uppercase
+        self._ignores_case = self._ids([letters, *letters]) == self._ids([letters.lower(), *letters.lower()])
+        stem, *marks, with_comma, with_stop = self._ids(["ab", ",", ".", "ab,", "ab."])
+        self._marks = {b",": marks[0], b".": marks[1]} if [stem + m for m in marks] == [with_comma, with_stop] else {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(tokens.ids, dtype=self.dtype).tobytes() for tokens in found]
+
+    def _ids_of_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words made only of letters, many in one call.
+
+        Some tokenizers mark the last token of each piece that they separate. Where that
+        does not give one piece for each word, the words are encoded one by one.
+        """
+        if not self._ends_piece.any():
+            return self._ids(words)
+        groups = [words[k : k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        out: list[bytes] = []
+        joined = self._tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, tokens in zip(groups, joined, strict=True):
+            ids = np.array(tokens.ids, dtype=self.dtype)
+            cuts = ((np.flatnonzero(self._ends_piece[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(cuts) == len(group):
+                data = ids.tobytes()
+                out += [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+            else:
+                out += self._ids(group)
+        return out
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Make the ids of all ``words`` known; words not used for long are forgotten."""
+        if len(self._recent) + len(words) > CACHED_WORDS:
+            self._older, self._recent = self._recent, {}
+        known, new, marked = self._recent, set(), []
+        for word in words:
+            if word in self._older:
+                known[word] = self._older[word]
+            elif word[-1:] in self._marks and word[:-1].decode().isalpha():
+                marked.append(word)
+                if word[:-1] not in known:
+                    new.add(word[:-1])
+            else:
+                new.add(word)
+        plain, other = [], []
+        for word in new:
+            text = word.decode()
+            (plain if text.isalpha() else other).append((word, text))
+        for some, encode in ((plain, self._ids_of_letters), (other, self._ids)):
+            known.update(zip([word for word, _ in some], encode([text for _, text in some]), strict=True))
+        for word in marked:
+            known[word] = known[word[:-1]] + self._marks[word[-1:]]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each UTF-8 text as numbers of ``dtype``; null counts as empty."""
+        split = []
+        for text in texts:
+            text = (text or b"").replace(b"\n", b" ")
+            # special tokens, which start with this character, are told apart by case
+            if self._ignores_case and b"<" not in text:
+                text = text.lower()
+            split.append(text.split(b" "))
+        words = set().union(*split)
+        new = words.difference(self._recent)
+        if len(self._recent) + len(new) > CACHED_WORDS:
+            new = words
+        self._learn(new)
+        return [b"".join(map(self._recent.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -154,7 +217,7 @@ def _encoder_of_segments(tokenizer_file: str, end_id: int):
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                for doc_id, tokens in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                for doc_id, tokens in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True):
                     doc_ids.append(doc_id)
                     ids.append(tokens + end)
                     size += len(ids[-1]) // encoder.dtype.itemsize
