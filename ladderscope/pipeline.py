@@ -7,6 +7,7 @@ layer is computed once and later steps scan Parquet instead of recomputing linea
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,10 @@ class Inputs:
         return loaded_versions(self.raw("landing_docs"))
 
     def feed(self, source: str, endpoint: str) -> DataFrame:
-        return feed(self.docs, source, endpoint)
+        """Documents of one feed; the filter comes first, so the scan reads only that feed."""
+        if self._docs is not None:
+            return feed(self._docs, source, endpoint)
+        return loaded_versions(feed(self.raw("landing_docs"), source, endpoint))
 
     # curated tables
     def dim_season(self):
@@ -157,11 +161,11 @@ def exports(an: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def refresh_opponents(inputs: Inputs, root: str) -> dict[str, DataFrame]:
+def refresh_opponents(inputs: Inputs, root: str, as_of: datetime = L.DEFAULT_AS_OF, days: int = 30) -> dict[str, DataFrame]:
     """Opponent analysis for every analysed player, written below ``root``."""
     o = {}
     recent = replace_table(L.recent_matches(inputs.raw("character_matches")), root, "recent_matches")
-    daily = replace_table(L.daily_ratings(inputs.raw("rating_histories")), root, "daily_ratings")
+    daily = replace_table(L.daily_ratings(inputs.raw("rating_histories"), as_of, days), root, "daily_ratings")
     o["recent_matches"], o["daily_ratings"] = recent, daily
     o["rating_change"] = replace_table(L.rating_change(daily), root, "rating_change")
     o["head_to_head"] = replace_table(L.head_to_head(L.opponent_pairs(recent)), root, "head_to_head")
@@ -178,12 +182,15 @@ def refresh_opponents(inputs: Inputs, root: str) -> dict[str, DataFrame]:
 def daily_refresh(spark: SparkSession, tables_dir: str, root: str) -> dict[str, str]:
     """Incremental load, full curation, analyses and exports below ``root``.
 
-    Restartable: the raw load keeps its progress in ``root/_checkpoints``, and every
-    later step is a full rebuild from the stored raw tables.
+    Call it again with the same ``root`` for the next day or after a stop: the raw tables
+    and the load's progress stay there, so nothing is loaded twice. Every call rebuilds the
+    later layers in a folder of its own below ``root/runs``, named by its UTC start time.
     """
+    configure(spark)
     raw_root = f"{root}/raw"
     load_incremental(read_stream(spark, tables_dir, "landing_docs"), raw_root, f"{root}/_checkpoints/raw")
     inputs = Inputs(spark, tables_dir, docs=read_raw(spark, raw_root))
+    root = f"{root}/runs/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     cur = refresh_curated(inputs, f"{root}/curated")
     an = refresh_analyses(cur, f"{root}/analysis")
     published = publish(exports(an), f"{root}/web")

@@ -168,6 +168,59 @@ def map_balance_attribution(frames: DataFrame) -> DataFrame:
     )
 
 
+def map_balance_trend(frames: DataFrame, seasons: DataFrame, releases: DataFrame) -> DataFrame:
+    """Change of each map's pull on a matchup from the previous season, with its patches.
+
+    A map's pull is its win rate minus the rate of all maps of its slice. Only seasons that
+    follow each other are compared. A map goes by the greatest name it has in any season.
+    """
+    per_map = frames.groupBy(*SLICE, "map_id").agg(F.sum("wins").alias("wins"), F.sum("games").alias("games"))
+    pooled = pool_share(per_map, SLICE, "wins", "games")
+    pull = F.try_divide("wins", "games") - F.try_divide("pool_wins", "pool_games")
+    pulls = pooled.select(*SLICE, "map_id", "games", pull.alias("deviation"))
+    keys = ["region", "league", "matchup", "map_id"]
+    pairs = previous_period_join(pulls, keys, "season_bnet_id", ["games", "deviation"])
+    names = frames.groupBy("map_id").agg(F.max("map_name").alias("map_name"))
+    listed = season_patches(seasons, releases)
+    return pairs.join(names, "map_id", "left").join(listed, ["season_bnet_id", "region"], "left").select(
+        *SLICE,
+        "map_id",
+        "map_name",
+        "deviation_prev",
+        "games_prev",
+        F.col("deviation").alias("deviation_cur"),
+        F.col("games").alias("games_cur"),
+        (F.col("deviation") - F.col("deviation_prev")).alias("deviation_change"),
+        "patches_in_season",
+    )
+
+
+def league_transition_matrix(snapshots: DataFrame) -> DataFrame:
+    """Teams by their league at the end of a season and at the end of the next one.
+
+    Each team and season is first reduced to its latest league, map-side. Every such row
+    then counts for the season it ends and for the one before, so one grouping by team and
+    season pairs them without a join.
+    """
+    last = snapshots.groupBy("team_id", "season_bnet_id").agg(F.max(F.struct("snapshot_date", "league")).alias("last"))
+    sides = last.select(
+        "team_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("season_bnet_id").alias("season"), F.col("last.league").alias("league"), F.lit(True).alias("is_from")),
+                F.struct((F.col("season_bnet_id") - 1).alias("season"), F.col("last.league").alias("league"), F.lit(False).alias("is_from")),
+            )
+        ).alias("side"),
+    ).select("team_id", "side.*")
+    pairs = sides.groupBy("team_id", "season").agg(
+        F.count("*").alias("sides"),
+        F.max(F.when(F.col("is_from"), F.col("league"))).alias("league_from"),
+        F.max(F.when(~F.col("is_from"), F.col("league"))).alias("league_to"),
+    )
+    both = pairs.where("sides = 2 and season is not null and team_id is not null")
+    return both.groupBy(F.col("season").alias("season_bnet_id"), "league_from", "league_to").agg(F.count("*").alias("teams"))
+
+
 def race_migration_flow(releases: DataFrame, snapshots: DataFrame, days: int = 28) -> DataFrame:
     """Characters switching, starting or stopping their main race around each release.
 
@@ -268,14 +321,13 @@ def population_trend(snapshots: DataFrame, characters: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_characters(snapshots: DataFrame, characters: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_characters(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Population trend with a HyperLogLog estimate of active characters.
 
     One pass with mergeable sketches; no per-character intermediate table.
     """
-    active = snapshots.where((F.col("games_delta") > 0) & F.col("race").isNotNull())
-    joined = active.join(characters.select("character_id"), "character_id", "inner")
-    return joined.groupBy(
+    active = snapshots.where((F.col("games_delta") > 0) & F.col("race").isNotNull() & F.col("character_id").isNotNull())
+    return active.groupBy(
         F.col("snapshot_date").alias("date"), "region", _league_group().alias("league_group"), "race"
     ).agg(
         F.approx_count_distinct("character_id", rsd).cast("double").alias("active_characters_est"),

@@ -7,6 +7,8 @@ WITH typed AS (
   SELECT period_id, player_id, player_tag, race, rating, rating_vt, rating_vz, rating_vp, decay
   FROM typed
   QUALIFY row_number() OVER (
-    PARTITION BY period_id, player_id ORDER BY ingest_ts DESC, _file DESC, rating DESC NULLS LAST) = 1
+    PARTITION BY period_id, player_id ORDER BY ingest_ts DESC, _file DESC, rating DESC NULLS LAST,
+    rating_vt DESC NULLS LAST, rating_vz DESC NULLS LAST, rating_vp DESC NULLS LAST, decay DESC NULLS LAST,
+    player_tag DESC NULLS LAST, race DESC NULLS LAST) = 1
 )
 SELECT * FROM pr

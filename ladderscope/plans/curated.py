@@ -49,8 +49,12 @@ def _ts(text) -> F.Column:
 
 
 def _elements(docs: DataFrame, schema: str) -> DataFrame:
-    """One row per element of each document's JSON array payload, with its position."""
-    parsed = docs.select("_file", "ingest_ts", "request_params", F.from_json("payload", schema).alias("doc"))
+    """One row per element of each document's JSON array payload, with its position.
+
+    Payloads that are no arrays give no rows; the parser would take an object for one element.
+    """
+    array = F.when(F.col("payload").rlike(r"^\s*\["), F.col("payload"))
+    parsed = docs.select("_file", "ingest_ts", "request_params", F.from_json(array, schema).alias("doc"))
     return parsed.select("_file", "ingest_ts", "request_params", F.posexplode("doc").alias("pos", "e"))
 
 
@@ -432,7 +436,9 @@ def pro_ratings(raw: DataFrame) -> DataFrame:
         "ingest_ts",
         "_file",
     )
-    best = latest_per_key(rows, ["period_id", "player_id"], [*newest(), F.col("rating").desc()])
+    # pages can list a player twice with one rating; the other columns then decide
+    rest = [F.col(c).desc() for c in ("rating", "rating_vt", "rating_vz", "rating_vp", "decay", "player_tag", "race")]
+    best = latest_per_key(rows, ["period_id", "player_id"], [*newest(), *rest])
     return best.drop("ingest_ts", "_file")
 
 

@@ -35,9 +35,12 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 # ---------------------------------------------------------------- raw feeds
 
 
-def load_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incrementally load landing file versions into one raw table per feed."""
-    root = new_run_root(spark, "load_raw_feeds")
+def load_raw_feeds(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Incrementally load landing file versions into one raw table per feed.
+
+    Given the ``root`` of an earlier load, only what is new since then is loaded.
+    """
+    root = root or new_run_root(spark, "load_raw_feeds")
     landing.load_incremental(read_stream(spark, tables_dir, "landing_docs"), f"{root}/raw", f"{root}/_checkpoint")
     return landing.read_raw(spark, f"{root}/raw")
 
@@ -176,6 +179,17 @@ def map_balance_attribution(spark, tables_dir):
     return _store(spark, A.map_balance_attribution(_frames(spark, tables_dir)), "map_balance_attribution")
 
 
+def map_balance_trend(spark, tables_dir):
+    """How each map's pull on a matchup changed between consecutive seasons."""
+    inputs = Inputs(spark, tables_dir)
+    return _store(spark, A.map_balance_trend(_frames(spark, tables_dir), inputs.dim_season(), _releases(inputs)), "map_balance_trend")
+
+
+def league_transition_matrix(spark, tables_dir):
+    """How many teams moved between leagues from one season's end to the next one's."""
+    return A.league_transition_matrix(Inputs(spark, tables_dir).team_snapshots())
+
+
 def race_migration_flow(spark, tables_dir):
     inputs = Inputs(spark, tables_dir)
     return _store(spark, A.race_migration_flow(_releases(inputs), inputs.team_snapshots()), "race_migration_flow")
@@ -196,9 +210,7 @@ def population_trend(spark, tables_dir):
 
 
 def approx_active_characters(spark, tables_dir):
-    inputs = Inputs(spark, tables_dir)
-    snaps = inputs.team_snapshots()
-    return A.approx_active_characters(snaps, inputs.dim_character(snaps))
+    return A.approx_active_characters(Inputs(spark, tables_dir).team_snapshots())
 
 
 def pro_vs_ladder_gap(spark, tables_dir):
@@ -332,21 +344,21 @@ def _recent(spark, tables_dir):
     return L.recent_matches(Inputs(spark, tables_dir).raw("character_matches"))
 
 
-def _daily(spark, tables_dir):
-    return L.daily_ratings(Inputs(spark, tables_dir).raw("rating_histories"))
+def _daily(spark, tables_dir, as_of=L.DEFAULT_AS_OF, days=30):
+    return L.daily_ratings(Inputs(spark, tables_dir).raw("rating_histories"), as_of, days)
 
 
 def _h2h(spark, tables_dir):
     return L.head_to_head(L.opponent_pairs(_recent(spark, tables_dir)))
 
 
-def _opponent_table(spark, tables_dir, race=None):
-    return L.opponent_table(_h2h(spark, tables_dir), L.rating_change(_daily(spark, tables_dir)), race)
+def _opponent_table(spark, tables_dir, race=None, **window):
+    return L.opponent_table(_h2h(spark, tables_dir), L.rating_change(_daily(spark, tables_dir, **window)), race)
 
 
-def _player_trend(spark, tables_dir):
+def _player_trend(spark, tables_dir, **window):
     recent = _recent(spark, tables_dir)
-    return L.player_trend(L.main_team(recent), L.rating_change(_daily(spark, tables_dir)), recent)
+    return L.player_trend(L.main_team(recent), L.rating_change(_daily(spark, tables_dir, **window)), recent)
 
 
 def search_characters(spark, tables_dir, term: str = "ka", limit: int = 20):
@@ -369,29 +381,30 @@ def main_team(spark, tables_dir):
     return L.main_team(_recent(spark, tables_dir))
 
 
-def daily_ratings(spark, tables_dir):
-    return _daily(spark, tables_dir)
+def daily_ratings(spark, tables_dir, **window):
+    """Daily ratings of the trailing window: ``days`` (30) up to ``as_of``."""
+    return _daily(spark, tables_dir, **window)
 
 
-def rating_change(spark, tables_dir):
-    return L.rating_change(_daily(spark, tables_dir))
+def rating_change(spark, tables_dir, **window):
+    return L.rating_change(_daily(spark, tables_dir, **window))
 
 
-def opponent_table(spark, tables_dir, race=None):
-    return _store(spark, _opponent_table(spark, tables_dir, race), "opponent_table")
+def opponent_table(spark, tables_dir, race=None, **window):
+    return _store(spark, _opponent_table(spark, tables_dir, race, **window), "opponent_table")
 
 
-def player_trend(spark, tables_dir):
-    return _player_trend(spark, tables_dir)
+def player_trend(spark, tables_dir, **window):
+    return _player_trend(spark, tables_dir, **window)
 
 
-def opponent_race_summary(spark, tables_dir):
-    return L.opponent_race_summary(_opponent_table(spark, tables_dir))
+def opponent_race_summary(spark, tables_dir, **window):
+    return L.opponent_race_summary(_opponent_table(spark, tables_dir, **window))
 
 
-def rating_comparison(spark, tables_dir, race=None, only_uid=None):
+def rating_comparison(spark, tables_dir, race=None, only_uid=None, **window):
     return L.rating_comparison(
-        _opponent_table(spark, tables_dir, race), _player_trend(spark, tables_dir), _daily(spark, tables_dir),
+        _opponent_table(spark, tables_dir, race, **window), _player_trend(spark, tables_dir, **window), _daily(spark, tables_dir, **window),
         race, only_uid,
     )
 
@@ -403,30 +416,30 @@ def player_match_activity(spark, tables_dir):
 # ---------------------------------------------------------------- streaming upserts
 
 
-def stream_team_snapshot_upsert(spark, tables_dir):
-    root = new_run_root(spark, "stream_team_snapshots")
+def stream_team_snapshot_upsert(spark, tables_dir, root=None):
+    root = root or new_run_root(spark, "stream_team_snapshots")
     S.run(read_stream(spark, tables_dir, "team_snapshots"), f"{root}/_checkpoint", S.merge_team_snapshots(f"{root}/table"))
     return S.team_snapshot_table(spark, f"{root}/table").select(
         "team_id", "snapshot_date", "ingest_ts", "league", "race", "rating", "wins", "losses", "games_delta"
     )
 
 
-def stream_pro_match_upsert(spark, tables_dir):
-    root = new_run_root(spark, "stream_pro_matches")
+def stream_pro_match_upsert(spark, tables_dir, root=None):
+    root = root or new_run_root(spark, "stream_pro_matches")
     S.run(read_stream(spark, tables_dir, "pro_matches"), f"{root}/_checkpoint", S.merge_pro_matches(f"{root}/table"))
     return S.pro_match_table(spark, f"{root}/table").select(
         "match_id", "player_id", "match_date", "opponent_id", "race", "versus_race", "score", "opponent_score", "is_win"
     )
 
 
-def stream_balance_frame_upsert(spark, tables_dir):
-    root = new_run_root(spark, "stream_balance_frames")
+def stream_balance_frame_upsert(spark, tables_dir, root=None):
+    root = root or new_run_root(spark, "stream_balance_frames")
     S.run(read_stream(spark, tables_dir, "balance_reports"), f"{root}/_checkpoint", S.merge_balance_frames(f"{root}/table"))
     return S.balance_frame_table(spark, f"{root}/table").select(*S.FRAME_KEYS, "wins", "games")
 
 
-def stream_hourly_activity(spark, tables_dir):
-    root = new_run_root(spark, "stream_hourly_activity")
+def stream_hourly_activity(spark, tables_dir, root=None):
+    root = root or new_run_root(spark, "stream_hourly_activity")
     S.run(read_stream(spark, tables_dir, "landing_docs"), f"{root}/_checkpoint", S.merge_hourly_activity(f"{root}/table"))
     return S.hourly_activity_table(spark, f"{root}/table")
 
@@ -449,16 +462,19 @@ def refresh_analysis_tables(spark, tables_dir):
     return pipeline.written_counts(spark, f"{root}/analysis", an)
 
 
-def refresh_opponent_reports(spark, tables_dir):
+def refresh_opponent_reports(spark, tables_dir, **window):
     """Opponent analysis of every analysed player; one row per written table."""
     root = new_run_root(spark, "opponents")
-    tables = pipeline.refresh_opponents(Inputs(spark, tables_dir), root)
+    tables = pipeline.refresh_opponents(Inputs(spark, tables_dir), root, **window)
     return pipeline.written_counts(spark, root, tables)
 
 
-def daily_refresh(spark, tables_dir):
-    """Load, curate, analyse and publish; one row per stored table or dataset."""
-    root = new_run_root(spark, "daily")
+def daily_refresh(spark, tables_dir, root=None):
+    """Load, curate, analyse and publish; one row per stored table or dataset.
+
+    Give each day's call the same ``root`` to go on from the one before.
+    """
+    root = root or new_run_root(spark, "daily")
     written = pipeline.daily_refresh(spark, tables_dir, root)
     web = {k: v for k, v in written.items() if k.startswith("web.")}
     tables = pipeline._counts(spark, {k: v for k, v in written.items() if k not in web})

@@ -30,6 +30,12 @@ HOURLY_ENDPOINTS = [endpoint for _, endpoint, hourly in FEEDS if hourly]
 RAW_COLUMNS = ["source", "endpoint", "_file", "ingest_ts", "request_params", "payload"]
 
 
+def first_versions(landing_docs: DataFrame) -> DataFrame:
+    """The earliest version of each landing path, with all its columns."""
+    order = [F.col("file_modified_ts").asc(), F.col("ingest_ts").asc(), F.col("payload").asc()]
+    return latest_per_key(landing_docs, ["_file"], order)
+
+
 def loaded_versions(landing_docs: DataFrame) -> DataFrame:
     """The version of each landing path that an incremental load takes: its first.
 
@@ -37,10 +43,7 @@ def loaded_versions(landing_docs: DataFrame) -> DataFrame:
     one with the earliest modification time wins; later overwrites are never loaded
     and repeated copies count once.
     """
-    first = latest_per_key(
-        landing_docs, ["_file"], [F.col("file_modified_ts").asc(), F.col("ingest_ts").asc(), F.col("payload").asc()]
-    )
-    return first.select(*RAW_COLUMNS)
+    return first_versions(landing_docs).select(*RAW_COLUMNS)
 
 
 def feed(docs: DataFrame, source: str, endpoint: str) -> DataFrame:

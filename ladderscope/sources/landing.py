@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderscope.sources.feeds import HOURLY_ENDPOINTS, RAW_COLUMNS, loaded_versions
+from ladderscope.sources.feeds import HOURLY_ENDPOINTS, RAW_COLUMNS, first_versions, loaded_versions
+from ladderscope.sources.tables import read_if_present
 
 ENVELOPE_SCHEMA = (
     "_file string, ingest_ts string, request_params map<string,string>, payload string, "
@@ -67,30 +68,31 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     One JSON document per line; a file holding several lines gives several rows.
     """
     root = root.rstrip("/")
-    reader = spark.read.schema(ENVELOPE_SCHEMA).option("basePath", root)
-    daily = reader.json(f"{root}/source=*/endpoint=*/dt=*/*.gz")
-    hourly = reader.json(f"{root}/source=*/endpoint=*/dt=*/hh=*/*.gz")
-    return daily.unionByName(hourly).withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp"))
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    found = spark.createDataFrame([], ENVELOPE_SCHEMA)
+    for folders in ("dt=*", "dt=*/hh=*"):
+        reader = spark.read.schema(ENVELOPE_SCHEMA).option("basePath", root)
+        try:
+            found = found.unionByName(reader.json(f"{root}/source=*/endpoint=*/{folders}/*.gz"))
+        except AnalysisException as error:
+            # a landing zone may have only daily or only hourly feeds
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found.withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp"))
 
 
 def append_new_paths(batch: DataFrame, raw_root: str) -> None:
-    """Append the first version of each landing path not loaded before.
+    """Append each landing path's first version unless one as early is stored.
 
     The raw tables themselves are the ledger of loaded paths, so replaying a batch
-    after a failure appends nothing twice.
+    after a failure appends nothing twice. A version older than the stored one is
+    appended too, and readers take the earliest; only paths and times are read for this.
     """
     spark = batch.sparkSession
-    firsts = loaded_versions(batch)
-    loaded = _existing(spark, raw_root)
+    firsts = first_versions(batch).select(*RAW_COLUMNS, "file_modified_ts")
+    loaded = read_if_present(spark, raw_root)
     if loaded is not None:
-        firsts = firsts.join(loaded.select("_file").distinct(), "_file", "left_anti")
+        stored = loaded.groupBy("_file").agg(F.min("file_modified_ts").alias("stored_ts"))
+        firsts = firsts.join(stored, "_file", "left").where("stored_ts is null or file_modified_ts < stored_ts").drop("stored_ts")
     firsts.write.mode("append").partitionBy("source", "endpoint").parquet(raw_root)
 
 
@@ -114,5 +116,5 @@ def load_incremental(versions: DataFrame, raw_root: str, checkpoint: str) -> Non
 
 
 def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The union of all raw feed tables."""
-    return spark.read.parquet(raw_root).select(*RAW_COLUMNS)
+    """The union of all raw feed tables, each path in its earliest stored version."""
+    return loaded_versions(spark.read.parquet(raw_root))

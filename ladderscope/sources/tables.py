@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 #: Raw input tables, one Parquet dataset each below a tables folder.
@@ -25,16 +26,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if there is none; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one input table, new files arriving as micro-batches.
 
     A table stored as a folder of files streams that folder; a table stored as a
-    single file streams the tables folder restricted to that file name.
+    single file streams the tables folder restricted to that file name. Files are taken
+    however old they are, so backfills load like new ones.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     files = spark.read.parquet(path).inputFiles()
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
