@@ -129,6 +129,7 @@ def describe(kind: int, span: str, before: str, after: str) -> list[float]:
         "@" in span or bool(re.search(r"[\[({]at", span, re.IGNORECASE)),
         bool(re.search(r"dot", span, re.IGNORECASE)),
         len(parts[-1]) if parts[-1].isalpha() else 0,
+        parts[-1].islower(),
         bool(_HINTS[KINDS[kind]].search(before)),
         before[-1:].isalnum(),
         after[:1].isalnum(),
@@ -191,8 +192,15 @@ class BoostedTrees:
 def respelled(kind: int, span: str, rng: random.Random) -> str:
     """A strict find in a spelling that the strict patterns miss."""
     if kind == 0:
-        at, dot = rng.choice([(" at ", " dot "), (" (at) ", "."), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("@", " dot ")])
-        return span.replace("@", at).replace(".", dot)
+        at, dot = rng.choice(
+            [(" at ", " dot "), (" (at) ", "."), (" (at) ", " dot "), ("[at]", "[dot]"), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("@", " dot ")]
+        )
+        name, host = span.split("@")
+        if rng.random() < 0.5:
+            # addresses with neither digits nor subdomains are common outside the sample too
+            name = re.sub(r"[^A-Za-z]", "", name) or "name"
+            host = re.sub(r"[0-9]", "", ".".join(host.split(".")[-2:]))
+        return name + at + host.replace(".", dot)
     digits = _digits(span)
     if kind == 1:
         return span.replace(".", rng.choice(["[.]", " . ", "(.)"]))

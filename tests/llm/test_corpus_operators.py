@@ -167,6 +167,13 @@ def test_strict_personal_data_and_respelled_forms():
     assert [other[a:b] for a, _, b in judge.more_spans(other, [])] == ["(555) 010-9999"]
 
 
+@pytest.mark.parametrize("address", ["anna.b (at) host dot org", "joe at example dot com", "max [at] web [dot] de"])
+def test_spelled_out_addresses_are_found_after_learning_from_plain_ones(address):
+    finds = [(0, f"user{k}.{k % 7}@mail{k % 9}.example.com", "so ", " and") for k in range(200)]
+    text = f"write to {address}, we met at noon.Then we left"
+    assert [text[a:b] for a, _, b in fit_judge(finds, []).more_spans(text, [])] == [address]
+
+
 def test_main_text_leaves_out_page_furniture():
     body = "A sentence that is long enough to stand in an article, &amp; more of it to read here."
     page = (
