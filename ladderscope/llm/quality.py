@@ -243,10 +243,17 @@ def count_statistics(docs: DataFrame, folder: RunFolder) -> DataFrame:
 
 
 def learn_rules(counted: DataFrame, labels: DataFrame) -> list[tuple[int, IsolationForest, float]]:
-    """Fit forests and thresholds on labelled documents that pass the base rules."""
+    """Fit forests and thresholds on labelled documents that pass the base rules.
+
+    A hash of the id thins the labels out where they are, so that the sort and the driver
+    see about ``LABELLED_ROWS`` rows however many there are.
+    """
+    usable = labels.filter("quality in (0, 1)").select("doc_id", "quality")
+    share = min(1.0, LABELLED_ROWS / max(1, usable.count()))
+    sampled = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit("labelled")), F.lit(1_000_000)) < int(1_000_000 * share))
     labelled = (
         counted.filter("not base_failed")
-        .join(labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
+        .join(sampled.distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), *COUNTS, "quality")
         .limit(LABELLED_ROWS)
         .select("quality", *COUNTS)
