@@ -7,6 +7,8 @@ side (see ``operators.joins``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +149,34 @@ def patch_event_study(releases: DataFrame, pro_sides: DataFrame, days: int = 28,
     )
 
 
+def patch_findings(
+    season_delta: DataFrame, seasons: DataFrame, releases: DataFrame, event_study: DataFrame, matchups: Sequence[str]
+) -> DataFrame:
+    """In how many slices each matchup rose or fell around each patch, and how far.
+
+    A ladder slice counts for every version released in its region during its season, once
+    each; professional series form the league ``PRO``.
+    """
+    measures = ["matchup", "winrate_delta", "delta_significant"]
+    s, r = seasons.alias("s"), releases.alias("r")
+    in_season = (F.col("r.release_ts") >= F.col("s.start_ts")) & (F.col("r.release_ts") < F.col("s.end_ts"))
+    released = (
+        s.join(r, (F.col("s.region") == F.col("r.region")) & in_season)
+        .select("s.season_bnet_id", "s.region", "r.version")
+        .distinct()
+    )
+    ladder = season_delta.join(released, ["season_bnet_id", "region"]).select("version", "league", *measures)
+    slices = ladder.unionByName(event_study.select("version", F.lit("PRO").alias("league"), *measures))
+    return slices.where(F.col("matchup").isin(*matchups)).groupBy("version", "league", "matchup").agg(
+        F.count(F.lit(1)).alias("slices"),
+        F.count_if(F.col("winrate_delta") > 0).alias("rose"),
+        F.count_if(F.col("winrate_delta") < 0).alias("fell"),
+        F.count_if("delta_significant").alias("significant"),
+        F.min("winrate_delta").alias("delta_min"),
+        F.max("winrate_delta").alias("delta_max"),
+    )
+
+
 def map_balance_attribution(frames: DataFrame) -> DataFrame:
     """How far each map pulls its slice's pooled win rate, and its share of games."""
     per_map = frames.groupBy(*SLICE, "map_id", "map_name").agg(

@@ -108,13 +108,20 @@ def main_team(recent: DataFrame) -> DataFrame:
     return best.select("player_id", F.col("b.uid").alias("main_uid"), F.col("b.matches").alias("matches"))
 
 
-def daily_ratings(histories: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
-    """Last rating observation of each UTC day per team uid within the trailing ``days``."""
+def daily_ratings(
+    histories: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30, later_points: bool = True
+) -> DataFrame:
+    """Last rating observation of each UTC day per team uid within the trailing ``days``.
+
+    Without ``later_points``, observations after ``as_of`` are left out first.
+    """
     latest = latest_per_key(histories, ["legacy_uid"], [F.col("ingest_ts").desc(), F.col("_file").desc()])
     since = int(as_of.timestamp()) - days * 86400
     points = latest.select(
         F.col("legacy_uid").alias("uid"), F.posexplode("timestamps").alias("pos", "t"), "ratings"
     ).where(F.col("t") >= F.lit(since))
+    if not later_points:
+        points = points.where(F.col("t") <= F.lit(as_of.timestamp()))
     points = points.select(
         "uid",
         F.to_date(F.timestamp_seconds("t")).alias("day"),
@@ -141,6 +148,23 @@ def rating_change(daily: DataFrame) -> DataFrame:
     )
 
 
+def rating_form(histories: DataFrame, as_of: dt.datetime, windows: tuple[int, ...] = (30, 90)) -> DataFrame:
+    """Each team's rating at ``as_of`` with its daily points and change over each window of days.
+
+    A change needs two daily points and a rating at either end; otherwise it is NULL.
+    """
+    daily = daily_ratings(histories, as_of, max(windows), later_points=False)
+    measures = [F.max_by("rating", "ts").alias("rating")]
+    for days in windows:
+        inside = F.when(F.col("ts") >= F.lit(as_of - dt.timedelta(days=days)), F.col("ts"))
+        points = F.count(inside)
+        measures += [
+            points.alias(f"points_{days}"),
+            F.when(points >= 2, F.max_by("rating", inside) - F.min_by("rating", inside)).alias(f"change_{days}"),
+        ]
+    return daily.groupBy("uid").agg(*measures)
+
+
 def opponent_table(h2h: DataFrame, change: DataFrame, race: str | None = None) -> DataFrame:
     """Head-to-head rows with the opponent's recent rating change, current rating and rank."""
     rows = h2h if race is None else h2h.where(F.col("race") == race)

@@ -175,6 +175,14 @@ def patch_event_study(spark, tables_dir):
     return _store(spark, _event_study(spark, tables_dir), "patch_event_study")
 
 
+def patch_findings(spark, tables_dir):
+    """How many ladder and professional slices of each matchup rose or fell with each patch."""
+    inputs = Inputs(spark, tables_dir)
+    releases = _releases(inputs)
+    delta, study = _season_delta(spark, tables_dir), _event_study(spark, tables_dir)
+    return _store(spark, A.patch_findings(delta, inputs.dim_season(), releases, study, X.CANONICAL), "patch_findings")
+
+
 def map_balance_attribution(spark, tables_dir):
     return _store(spark, A.map_balance_attribution(_frames(spark, tables_dir)), "map_balance_attribution")
 
@@ -348,6 +356,11 @@ def _daily(spark, tables_dir, as_of=L.DEFAULT_AS_OF, days=30):
     return L.daily_ratings(Inputs(spark, tables_dir).raw("rating_histories"), as_of, days)
 
 
+def rating_form(spark, tables_dir, as_of=dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)):
+    """Each team's rating and its change over the 30 and 90 days before ``as_of``."""
+    return L.rating_form(Inputs(spark, tables_dir).raw("rating_histories"), as_of)
+
+
 def _h2h(spark, tables_dir):
     return L.head_to_head(L.opponent_pairs(_recent(spark, tables_dir)))
 
