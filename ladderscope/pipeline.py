@@ -18,8 +18,8 @@ from ladderscope.plans import curated as C
 from ladderscope.plans import opponents as L
 from ladderscope.plans import serving as X
 from ladderscope.session import configure
-from ladderscope.sources.export import publish
-from ladderscope.sources.feeds import feed, loaded_versions
+from ladderscope.sources.export import new_publication, publish
+from ladderscope.sources.feeds import feed, feed_report, loaded_versions
 from ladderscope.sources.landing import load_incremental, read_raw
 from ladderscope.sources.tables import read_stream, read_table, replace_table
 
@@ -180,21 +180,23 @@ def refresh_opponents(inputs: Inputs, root: str, as_of: datetime = L.DEFAULT_AS_
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, root: str) -> dict[str, str]:
-    """Incremental load, full curation, analyses and exports below ``root``.
+    """Incremental load, feed report, full curation, analyses and exports below ``root``.
 
     Call it again with the same ``root`` for the next day or after a stop: the raw tables
     and the load's progress stay there, so nothing is loaded twice. Every call rebuilds the
-    later layers in a folder of its own below ``root/runs``, named by its UTC start time.
+    later layers in a folder of its own below ``root/runs``, named by its UTC start time,
+    and adds a publication to ``root/site``, whose newest complete one readers show.
     """
     configure(spark)
     raw_root = f"{root}/raw"
     load_incremental(read_stream(spark, tables_dir, "landing_docs"), raw_root, f"{root}/_checkpoints/raw")
     inputs = Inputs(spark, tables_dir, docs=read_raw(spark, raw_root))
-    root = f"{root}/runs/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    site, root = f"{root}/site", f"{root}/runs/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    replace_table(feed_report(inputs.docs), root, "raw_feed_report")
     cur = refresh_curated(inputs, f"{root}/curated")
     an = refresh_analyses(cur, f"{root}/analysis")
-    published = publish(exports(an), f"{root}/web")
-    written = {"raw": raw_root}
+    published = publish(exports(an), new_publication(site))
+    written = {"raw": raw_root, "raw_feed_report": f"{root}/raw_feed_report"}
     written.update({f"curated.{k}": f"{root}/curated/{k}" for k in cur})
     written.update({f"analysis.{k}": f"{root}/analysis/{k}" for k in an})
     written.update({f"web.{k}": v for k, v in published.items()})

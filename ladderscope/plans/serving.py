@@ -14,6 +14,28 @@ from ladderscope.functions.domain import rate, round_half_away
 from ladderscope.operators.ranking import numbered
 
 CANONICAL = ["PvT", "TvZ", "ZvP"]
+#: Types of all published columns; the datasets hold them as text.
+PUBLISHED_TYPES = {
+    "season_bnet_id": "int",
+    "region": "string",
+    "league": "string",
+    "matchup": "string",
+    "minute_bucket": "int",
+    "version": "string",
+    "release_ts": "timestamp",
+    "winrate": "double",
+    "games": "bigint",
+    "winrate_prev_pct": "double",
+    "winrate_cur_pct": "double",
+    "delta_pct": "double",
+    "delta_significant": "boolean",
+    "patches_in_season": "string",
+    "games_prev": "bigint",
+    "games_cur": "bigint",
+    "games_pre": "bigint",
+    "games_post": "bigint",
+    "release_order": "int",
+}
 HEATMAP_LEAGUES = ["DIAMOND", "MASTER", "GRANDMASTER"]
 
 

@@ -22,6 +22,7 @@ from ladderscope.plans import pro as P
 from ladderscope.plans import serving as X
 from ladderscope.session import new_run_root
 from ladderscope.sources import export, landing
+from ladderscope.sources.feeds import feed_report
 from ladderscope.sources.tables import read_stream, replace_table
 from ladderscope.streaming import upserts as S
 
@@ -54,16 +55,7 @@ def write_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: loaded documents, null and empty payloads, last ingest time."""
-    docs = Inputs(spark, tables_dir).docs
-    parsed = F.try_parse_json("payload")
-    text = F.to_json(parsed)
-    report = docs.groupBy("source", "endpoint").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.count_if(F.coalesce(F.is_variant_null(parsed), F.lit(False))).alias("null_payloads"),
-        F.count_if(F.coalesce(text.isin("[]", "{}"), F.lit(False))).alias("empty_payloads"),
-        F.max("ingest_ts").alias("last_ingest_ts"),
-    )
-    return _store(spark, report, "raw_feed_report")
+    return _store(spark, feed_report(Inputs(spark, tables_dir).docs), "raw_feed_report")
 
 
 # ---------------------------------------------------------------- curated tables
@@ -304,27 +296,40 @@ def export_patch_event(spark, tables_dir):
     return X.export_patch_event(_event_study(spark, tables_dir))
 
 
-def publish_web_data(spark, tables_dir):
-    """Publish the four exports and the metadata stamp; one row per dataset written.
+def web_datasets(inputs: Inputs, root: str) -> dict[str, DataFrame]:
+    """The four exports of the web pages.
 
-    The matchup frames and the profile feed three of the four exports, so they are
-    written once below the run folder and the exports scan them from there.
+    The matchup frames and the profile feed three of them, so they are written once below
+    ``root`` and the exports scan them from there.
     """
-    root = new_run_root(spark, "web")
-    inputs = Inputs(spark, tables_dir)
     frames = replace_table(A.matchup_frames(inputs.balance_frames()), root, "matchup_frames")
     profile = replace_table(A.balance_profile(frames), root, "balance_profile")
     releases = _releases(inputs)
-    datasets = {
+    return {
         "profile": X.export_profile(profile),
         "game_length": X.export_game_length(A.balance_by_game_length(frames)),
         "season_delta": X.export_season_delta(A.balance_season_delta(profile, inputs.dim_season(), releases)),
         "patch_event": X.export_patch_event(A.patch_event_study(releases, inputs.pro_matches())),
     }
-    paths = export.publish(datasets, f"{root}/site")
+
+
+def publish_web_data(spark, tables_dir, site=None):
+    """Publish the four exports and the metadata stamp; one row per dataset written.
+
+    Given the ``site`` of earlier publications, this one becomes its newest.
+    """
+    root = new_run_root(spark, "web")
+    datasets = web_datasets(Inputs(spark, tables_dir), root)
+    paths = export.publish(datasets, export.new_publication(site or f"{root}/site"))
     return export.published_counts(spark, paths)
 
 
+def published_records(spark: SparkSession, site: str) -> DataFrame:
+    """All records that the newest complete publication of ``site`` shows."""
+    newest = export.newest_publication(spark, site)
+    return export.read_published(spark, newest, ["profile", "game_length", "season_delta", "patch_event"], X.PUBLISHED_TYPES)
+
+
 def available_seasons(spark, tables_dir):
     return X.available_seasons(_profile_export(spark, tables_dir))
 

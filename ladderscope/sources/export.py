@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,37 @@ def export_json(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def new_publication(site: str) -> str:
+    """A folder for the next publication of ``site``; the names sort by time."""
+    return f"{site.rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+def newest_publication(spark: SparkSession, site: str) -> str:
+    """Folder of the newest complete publication of ``site``.
+
+    ``meta`` is written last, so a publication that has it is complete. Raises where the
+    site has none yet.
+    """
+    metas = spark.read.text(f"{site.rstrip('/')}/*/meta").select("_metadata.file_path")
+    return metas.agg(F.max("file_path")).first()[0].rsplit("/meta/", 1)[0]
+
+
+def read_published(spark: SparkSession, folder: str, names: list[str], types: dict[str, str]) -> DataFrame:
+    """Records of the named datasets with the columns ``types``, turned back from text.
+
+    Columns that a dataset lacks are NULL; ``dataset`` names where a record comes from.
+    """
+    text = ", ".join(f"{c} string" for c in types)
+    typed = [F.col(c).cast(t).alias(c) for c, t in types.items()]
+    parts = [spark.read.schema(text).json(f"{folder}/{name}").select(F.lit(name).alias("dataset"), *typed) for name in names]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def publish(datasets: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each dataset and a ``meta`` dataset stamped with the UTC generation time."""
+    """Write each dataset and, last, a ``meta`` dataset stamped with the UTC generation time."""
     paths = {name: export_json(df, root, name) for name, df in datasets.items()}
     spark = next(iter(datasets.values())).sparkSession
     meta = spark.range(1).select(

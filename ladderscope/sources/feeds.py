@@ -49,3 +49,15 @@ def loaded_versions(landing_docs: DataFrame) -> DataFrame:
 def feed(docs: DataFrame, source: str, endpoint: str) -> DataFrame:
     """Documents of one feed."""
     return docs.where((F.col("source") == source) & (F.col("endpoint") == endpoint))
+
+
+def feed_report(docs: DataFrame) -> DataFrame:
+    """Per feed: loaded documents, null and empty payloads, last ingest time."""
+    parsed = F.try_parse_json("payload")
+    text = F.to_json(parsed)
+    return docs.groupBy("source", "endpoint").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(F.coalesce(F.is_variant_null(parsed), F.lit(False))).alias("null_payloads"),
+        F.count_if(F.coalesce(text.isin("[]", "{}"), F.lit(False))).alias("empty_payloads"),
+        F.max("ingest_ts").alias("last_ingest_ts"),
+    )

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 from pathlib import Path
 
-from ladderscope.sources.export import export_json, publish
+from ladderscope.sources.export import export_json, new_publication, newest_publication, publish, read_published
 
 
 def _lines(path: str) -> list[dict]:
@@ -47,3 +47,14 @@ def test_publish_writes_each_dataset_and_a_utc_stamp(spark, tmp_path):
     (meta,) = _lines(paths["meta"])
     stamp = dt.datetime.strptime(meta["generated_at"], "%Y-%m-%dT%H:%M:%SZ")
     assert abs((dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - stamp).total_seconds()) < 600
+
+
+def test_readers_see_the_newest_complete_publication_with_its_types(spark, tmp_path):
+    site = str(tmp_path / "site")
+    rows = [spark.createDataFrame([(k, k / 3)], "x int, y double") for k in range(3)]
+    publish({"a": rows[0]}, new_publication(site))
+    publish({"a": rows[1]}, new_publication(site))
+    # the third one stops before its meta is written
+    export_json(rows[2], new_publication(site), "a")
+    shown = read_published(spark, newest_publication(spark, site), ["a"], {"x": "int", "y": "double", "z": "boolean"})
+    assert [tuple(r) for r in shown.collect()] == [("a", 1, 1 / 3, None)]
