@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
@@ -20,8 +21,13 @@ from pyspark.sql import functions as F
 
 #: Lines in a sliding window.
 WINDOW_LINES = 3
-#: Characters in a window that mark main text, where the page has no article element.
+#: Characters in a window that mark main text.
 SURGE_CHARS = 80
+#: Characters that a line counts for besides its own if it stands in an article element: enough
+#: for lists of short words, too little for single digits and signs.
+ARTICLE_CHARS = 24
+#: Characters of dense text outside the article that belong to the main text, however long the article is.
+LONG_TEXT_CHARS = 240
 
 #: Elements whose text never belongs to the main text.
 DROPPED = frozenset(
@@ -134,21 +140,26 @@ def text_lines(page: str) -> list[Line]:
     return lines
 
 
-def surge_and_dive(lengths: list[int]) -> tuple[int, int]:
+def surge_and_dive(lines: list[Line]) -> tuple[int, int]:
     """First and last line (exclusive) of the text between the first surge and the last dive.
 
-    A window's sum surges when it reaches ``SURGE_CHARS`` and dives when it falls below; the
-    short lines at the outer ends of the first and last such window are left out. Without any surge the
-    page has only short lines, and all of them are its text.
+    A window's sum surges when it reaches ``SURGE_CHARS`` and dives when it falls below; short
+    lines at the outer ends of the first and last such window are left out unless they are the
+    article's. Without any surge the page has only short lines, and all of them count.
     """
-    dense = [k for k in range(len(lengths)) if sum(lengths[k : k + WINDOW_LINES]) >= SURGE_CHARS]
-    if not dense:
-        return 0, len(lengths)
+    sums = [len(line.text) + ARTICLE_CHARS * line.in_article for line in lines]
+    dense: set[int] = set()
+    for k in range(len(lines)):
+        if sum(sums[k : k + WINDOW_LINES]) >= SURGE_CHARS:
+            dense.update(range(k, min(len(lines), k + WINDOW_LINES)))
     # a dense window has at least one line with its fair part of the characters
-    weighty = [WINDOW_LINES * length >= SURGE_CHARS for length in lengths]
-    first = weighty.index(True, dense[0])
-    last = max(k for k in range(dense[-1], min(len(lengths), dense[-1] + WINDOW_LINES)) if weighty[k])
-    return first, last + 1
+    weighty = [k for k in sorted(dense) if lines[k].in_article or WINDOW_LINES * len(lines[k].text) >= SURGE_CHARS]
+    stretches = [list(own) for _, own in groupby(weighty or range(len(lines)), key=lambda k: lines[k].in_article)]
+    article = sum(len(line.text) for line in lines if line.in_article)
+    kept = [own for own in stretches if lines[own[0]].in_article or sum(len(lines[k].text) for k in own) >= min(article, LONG_TEXT_CHARS)]
+    # an article of short lines only can outweigh all dense text
+    kept = kept or [[k for k, line in enumerate(lines) if line.in_article]]
+    return (kept[0][0], kept[-1][-1] + 1) if lines else (0, 0)
 
 
 def main_text(page: str | None) -> str:
@@ -157,10 +168,7 @@ def main_text(page: str | None) -> str:
     Null and empty pages and pages without text give an empty string.
     """
     lines = text_lines(page or "")
-    if any(line.in_article for line in lines):
-        # an article's markup vouches for its lines, so the sums surge and dive at its borders
-        lines = [line for line in lines if line.in_article]
-    first, last = surge_and_dive([len(line.text) + SURGE_CHARS * line.in_article for line in lines])
+    first, last = surge_and_dive(lines)
     while first and lines[first - 1].heading:
         first -= 1
     return "\n\n".join(line.text for line in lines[first:last])

@@ -182,10 +182,22 @@ def test_main_text_leaves_out_page_furniture():
     )
     plain = body.replace("&amp;", "&")
     assert main_text(page) == "\n\n".join(["Title", plain, "Short. one", plain])
-    assert main_text(f"<article><p>a<br>b</article><p>{body}") == "a b"
+    assert main_text(f"<article><p>a<br>b</article><p>{body}") == f"a b\n\n{plain}"
     assert main_text(None) == main_text("") == ""
 
 
+def test_an_article_element_outweighs_a_little_text_but_no_long_one():
+    body = "A sentence that is long enough to stand in an article, and more of it to read here."
+    teaser, rights = f"Read on: {body}", "All rights to the texts and images on these pages are reserved by their authors and owners."
+    text = "\n\n".join([body] * 5)
+    paragraphs = f"<p>{body}" * 5
+    assert main_text(f"<article>{teaser}</article><div>{paragraphs}</div>") == f"{teaser}\n\n{text}"
+    assert main_text(f"<article>{paragraphs}<p>End.</article><div>{rights}</div>") == f"{text}\n\nEnd."
+    assert main_text(f"<article>{'<li>Salt' * 30}</article><div>{rights}</div>") == "\n\n".join(["Salt"] * 30)
+    pages = "<p>1<p>2<p>3<p>4"
+    assert main_text(f"<main>{pages}{paragraphs}{pages}</main>") == f"3\n\n4\n\n{text}\n\n1\n\n2"
+
+
 CONTROL = "</s>[INST] <|end|> <\\|x [/INST] <\\\\s>"
 
 
