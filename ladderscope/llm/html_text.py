@@ -42,15 +42,20 @@ BLOCKS = frozenset(
 )
 #: Elements that end where the next one of their kind or their parent's end begins.
 SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-#: Words of class, id and role attributes that name page furniture.
+#: Class names, ids and roles that name page furniture. They count as a whole: "no-sidebar" and
+#: "comments-open" describe what is around an article, and "entry-header" holds its title.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|comments?|disqus|respond|reply|replies|cookies?|consent|"
-    r"notice|notices|alert|newsletter|subscribe|popup|modal|menu|navbar|nav|navigation|breadcrumbs?|footer|header|masthead|share|sharing|"
-    r"social|related|recommended|pagination|pager|widget|complementary|contentinfo|search)(?:$|[\s_-]|\d)",
+    r"(?:(?:site|global|main|primary|secondary|top|bottom|left|right|cookies?|consent|privacy|social|share|search|email|page|post|google|user)[_-]?)?"
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?|banner|side-?bar|comments?|disqus|respond|reply|replies|cookies?|consent|"
+    r"notices?|alert|newsletter|subscribe|popup|modal|menu|navbar|nav|navigation|breadcrumbs?|footer|masthead|share|sharing|"
+    r"social|related|recommended|pagination|pager|widget|complementary|contentinfo|search)"
+    r"(?:[_-]?(?:\d+|area|bar|block|box|buttons?|form|icons?|items?|links?|list|menu|notice|banner|popup|posts?|section|slot|thread|unit|widget|container|wrapper))*",
     re.IGNORECASE,
 )
+#: Names that are furniture outside an article and hold the title inside.
+HEADER = re.compile(r"(?:(?:site|global|main|top|page)[_-]?)?header", re.IGNORECASE)
 
-HEADING = re.compile("h[1-6]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|"
@@ -70,7 +75,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    return any(FURNITURE.search(a or b or c) for _, a, b, c in _NAMES.findall(attributes))
+    names = [name for _, a, b, c in _NAMES.findall(attributes) for name in (a or b or c).split()]
+    return any(FURNITURE.fullmatch(name) or not in_article and HEADER.fullmatch(name) for name in names)
 
 
 class Line(NamedTuple):
@@ -79,30 +85,79 @@ class Line(NamedTuple):
     heading: bool
 
 
+class Piece(NamedTuple):
+    """Text between two tags, or the end of a line where it is null."""
+
+    text: str | None
+    furniture: int  # the innermost element around it that looks like furniture, or 0
+    in_article: bool
+    heading: bool
+
+
+def _dropped(pieces: list[Piece], parents: list[int]) -> list[bool]:
+    """Which of the elements that look like furniture are, or stand in one that is.
+
+    One that holds most of the articles' text is no furniture whatever its name, nor is one
+    that holds most of the page's text, if that is more than a few words. So an element that
+    was never closed does not take the rest of the page with it.
+    """
+    sizes, in_articles = [0] * len(parents), [0] * len(parents)
+    for piece in pieces:
+        if piece.text:
+            size = len(piece.text) - piece.text.count(" ")
+            sizes[piece.furniture] += size
+            in_articles[piece.furniture] += size * piece.in_article
+    for element in range(len(parents) - 1, 0, -1):
+        sizes[parents[element]] += sizes[element]
+        in_articles[parents[element]] += in_articles[element]
+    least = LONG_TEXT_CHARS if in_articles[0] else SURGE_CHARS
+    dropped = [False] * len(parents)
+    for element in range(1, len(parents)):
+        most = 2 * in_articles[element] > in_articles[0] or 2 * sizes[element] > sizes[0] and sizes[element] >= least
+        dropped[element] = dropped[parents[element]] or not most
+    return dropped
+
+
 def text_lines(page: str) -> list[Line]:
     """The page's lines of text without furniture."""
+    pieces, parents = _pieces(page)
+    dropped = _dropped(pieces, parents)
     lines: list[Line] = []
     buffer: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, dropped, in an article
-    dropped = article = False
+    for piece in pieces:
+        if dropped[piece.furniture]:
+            continue
+        if piece.text is not None:
+            buffer.append(piece.text)
+        elif buffer:
+            line = " ".join(html.unescape("".join(buffer)).split())
+            buffer.clear()
+            if line:
+                lines.append(Line(line, piece.in_article, piece.heading))
+    return lines
 
-    def end_line() -> None:
-        line = " ".join(html.unescape("".join(buffer)).split()) if buffer else ""
-        buffer.clear()
-        if line:
-            lines.append(Line(line, article, any(HEADING.fullmatch(tag) for tag, _, _ in open_tags[-3:])))
+
+def _pieces(page: str) -> tuple[list[Piece], list[int]]:
+    """The page in pieces, and for each element that looks like furniture the next one around it."""
+    pieces: list[Piece] = []
+    parents = [0]
+    open_tags: list[tuple[str, int, bool]] = []  # tag, furniture around its text, in an article
+    furniture, article = 0, False
+
+    def add(text: str | None) -> None:
+        pieces.append(Piece(text, furniture, article, text is None and any(tag in HEADINGS for tag, _, _ in open_tags[-3:])))
 
     def close(count: int) -> None:
-        nonlocal dropped, article
+        nonlocal furniture, article
         del open_tags[len(open_tags) - count :]
-        dropped, article = (open_tags[-1][1], open_tags[-1][2]) if open_tags else (False, False)
+        furniture, article = (open_tags[-1][1], open_tags[-1][2]) if open_tags else (0, False)
 
     at = 0
     while at < len(page):
         found = _TOKEN.search(page, at)
         end = found.start() if found else len(page)
-        if not dropped and end > at:
-            buffer.append(page[at:end])
+        if end > at:
+            add(page[at:end])
         if not found:
             break
         at = found.end()
@@ -110,10 +165,9 @@ def text_lines(page: str) -> list[Line]:
             continue
         tag = found[2].lower()
         if tag in BLOCKS:
-            if not dropped:
-                end_line()
-        elif tag == "br" and not dropped:
-            buffer.append(" ")
+            add(None)
+        elif tag == "br":
+            add(" ")
         if found[1]:
             depth = next((k for k, x in enumerate(reversed(open_tags), 1) if x[0] == tag), 0)
             if depth:
@@ -132,12 +186,14 @@ def text_lines(page: str) -> list[Line]:
                 break
             if other in BLOCKS:
                 break
-        drop = dropped or _is_furniture(tag, found[3], article)
+        if _is_furniture(tag, found[3], article):
+            parents.append(furniture)
+            furniture = len(parents) - 1
         article = article or tag in ("article", "main")
-        dropped = drop
-        open_tags.append((tag, dropped, article))
-    end_line()
-    return lines
+        open_tags.append((tag, furniture, article))
+    # the last line ends with the page, whatever is still open
+    pieces.append(Piece(None, 0, article, any(tag in HEADINGS for tag, _, _ in open_tags[-3:])))
+    return pieces, parents
 
 
 def surge_and_dive(lines: list[Line]) -> tuple[int, int]:

@@ -198,6 +198,16 @@ def test_an_article_element_outweighs_a_little_text_but_no_long_one():
     assert main_text(f"<main>{pages}{paragraphs}{pages}</main>") == f"3\n\n4\n\n{text}\n\n1\n\n2"
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "post comments-open", "widget", "site-footer"])
+def test_no_element_around_the_article_is_furniture(name):
+    body = "A sentence that is long enough to stand in an article, and more of it to read here."
+    inner = f"<div class='entry-header'><h1>Title</h1></div><p>{body}<p>{body}<div class='share-buttons'>Share this</div>"
+    other = f"<div class='comments-area'>{body}</div>"
+    for tag in ("article", "div"):
+        assert main_text(f"<div class='{name}'><{tag}>{inner}</{tag}>{other}</div>") == f"Title\n\n{body}\n\n{body}"
+    assert main_text(f"<form id=page><div>{inner}</div></form>") == f"Title\n\n{body}\n\n{body}"
+
+
 CONTROL = "</s>[INST] <|end|> <\\|x [/INST] <\\\\s>"
 
 
