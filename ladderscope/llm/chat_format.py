@@ -94,8 +94,12 @@ def schema_fingerprint(record: Column) -> Column:
     top = F.json_object_keys(record)
 
     def nested(key: Column) -> Column:
-        value = F.call_function("get_json_object", record, F.concat(F.lit("$."), key))
-        items = F.from_json(F.when(F.substring(value, 1, 1) == "[", value), "array<map<string,string>>", {"mode": "PERMISSIVE"})
+        def at(path: str) -> Column:
+            return F.call_function("get_json_object", record, F.concat(F.lit("$."), key, F.lit(path)))
+
+        # a text may begin like an array too, but only an array has elements
+        is_array = (F.substring(at(""), 1, 1) == "[") & at("[*]").isNotNull()
+        items = F.from_json(F.when(is_array, at("")), "array<map<string,string>>", {"mode": "PERMISSIVE"})
         inner = F.flatten(F.transform(F.coalesce(items, F.array()), lambda item: F.coalesce(F.map_keys(item), F.array())))
         return F.transform(F.array_distinct(inner), lambda name: F.concat(key, F.lit("."), name))
 

@@ -5,6 +5,7 @@ All texts, numbers and addresses are made up for these tests.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -230,3 +231,19 @@ def test_chat_layouts_give_the_same_turns_and_escapes_are_reversible(spark, reco
     assert [tuple(t) for t in found[1].turns] == [("user", CONTROL), ("assistant", CONTROL)]
     assert found[1].learned == [CONTROL]
     assert found[2].turns is None and found[3].turns is None
+
+
+@pytest.mark.parametrize("text", ['[{"name": "a"}] what is this?', '[{"name": "a"}]', "[1, 2]", "[", '{"name": "a"}'])
+def test_texts_that_look_like_json_are_texts(spark, text):
+    # made-up turns
+    turns = [("user", text), ("assistant", text)]
+    records = [
+        {"prompt": text, "response": text},
+        {"instruction": text, "output": text},
+        {"messages": [{"role": role, "content": text} for role, _ in turns]},
+        {"messages": [None, *({"role": role, "content": text} for role, _ in turns)]},
+    ]
+    rows = [(k, json.dumps(record)) for k, record in enumerate(records)]
+    formatted = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, record string"))
+    found = {r.conv_id: r.turns for r in formatted.select("conv_id", chat_format.parse_turns(F.col("text")).alias("turns")).collect()}
+    assert [[tuple(t) for t in found[k] or ()][-2:] for k in range(len(records))] == [turns] * len(records)
