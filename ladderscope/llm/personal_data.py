@@ -39,7 +39,6 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_RELEVANT = re.compile(r"[0-9@]|\b(?:at|AT)\b.{1,80}\b(?:dot|DOT)\b")
 
 _GENERATORS = {
     "email": re.compile(
@@ -51,6 +50,8 @@ _GENERATORS = {
     "card": re.compile(r"(?<![\w.])[0-9](?:[ ./ -]{0,3}[0-9]){11,18}(?!\w)"),
     "phone": re.compile(r"(?<![\w.])(?:\+|\(|00)?[0-9](?:[ ()./ -]{0,3}[0-9]){6,14}(?!\w)"),
 }
+#: What every text has in which the strict patterns or the generators find anything.
+_RELEVANT = re.compile(r"[0-9@]|[(\[{\s]at[)\]}\s]", re.IGNORECASE)
 _HINTS = {
     "email": re.compile(r"e-?mail|contact|write|reach|correo|courriel", re.IGNORECASE),
     "ip": re.compile(r"\bip\b|address|host|server|client", re.IGNORECASE),

@@ -175,6 +175,17 @@ def test_spelled_out_addresses_are_found_after_learning_from_plain_ones(address)
     assert [text[a:b] for a, _, b in fit_judge(finds, []).more_spans(text, [])] == [address]
 
 
+def test_spelled_out_addresses_need_no_digit_elsewhere_in_the_text(spark):
+    # made-up addresses
+    plain = [(k, f"so user{k}.{k % 7}@mail{k % 9}.example.com and") for k in range(300)]
+    forms = ["anna (at) example.org", "anna [at] example.org", "Anna (At) host (Dot) org"]
+    texts = [f"write to {form} and" for form in forms]
+    rows = [*plain, *((5000 + k, text) for k, text in enumerate(texts))]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 5000").orderBy("doc_id").collect()
+    spans = [[texts[k][s.start : s.end] for s in row.spans] for k, row in enumerate(found)]
+    assert spans == [[form] for form in forms]
+
+
 def test_main_text_leaves_out_page_furniture():
     body = "A sentence that is long enough to stand in an article, &amp; more of it to read here."
     page = (
