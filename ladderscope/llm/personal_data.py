@@ -6,8 +6,8 @@ these in another spelling (``name (at) host dot org``, ``555-010-9999``), overla
 included. Gradient boosted trees judge each candidate by its format and the text around
 it, and a threshold calibrated for each kind selects what is redacted as well.
 
-The trees learn from strict finds of a bounded sample of documents, rewritten in such
-spellings, against the sample's other candidates and against altered numbers, dates and
+The trees learn from strict finds of a bounded sample of documents (of all documents for
+kinds that are rare in it), rewritten in such spellings, against the sample's other candidates and against altered numbers, dates and
 amounts in the same places.
 """
 
@@ -15,18 +15,21 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the trees learn from, about.
 SAMPLE_DOCS = 20_000
-#: Strict finds and other candidates of the sample that are used, at most.
-SAMPLE_SPANS = 4_000
+#: Different strict finds of each kind that are used, at most, and as many other candidates.
+KIND_SPANS = 1_000
+#: A kind with fewer different strict finds in the sample is learned from those of all documents.
+ENOUGH_FINDS = 200
 TREES = 100
 LEARNING_RATE = 0.2
 #: Share of true spans among those that a threshold selects on held-out candidates.
@@ -280,19 +283,34 @@ def fit_judge(strict: list[tuple], others: list[tuple], seed: int = 5) -> SpanJu
     return SpanJudge(model, thresholds)
 
 
-def _examples(texts: pd.Series) -> pd.Series:
-    """Strict finds (true) and other candidates (false) of each text with their context."""
+def _examples(texts: DataFrame, only: tuple[int, ...] = ()) -> list[Row]:
+    """Strict finds and other candidates with their context, or the strict finds of some kinds.
+
+    Copies count once. Each kind has room of its own for both: a hash deals its spans to
+    ``KIND_SPANS`` places, and each place keeps one.
+    """
 
     def of(text: str | None) -> list[dict]:
         text = text or ""
         strict = strict_spans(text)
-        spans = [(s, True) for s in strict] + [(s, False) for s in candidates(text, strict)]
+        spans = [(s, True) for s in strict if not only or s[1] in only]
+        if not only:
+            spans += [(s, False) for s in candidates(text, strict)]
         return [
             {"strict": own, "kind": k, "span": text[a:b], "before": text[max(0, a - 24) : a], "after": text[b : b + 8]}
             for (a, k, b), own in spans
         ]
 
-    return texts.map(of)
+    @F.pandas_udf("array<struct<strict:boolean,kind:int,span:string,before:string,after:string>>")
+    def examples(column: pd.Series) -> pd.Series:
+        return column.map(of)
+
+    found = texts.filter(F.col("text").rlike("[0-9@]")).select(F.explode(examples("text")).alias("x")).select("x.*")
+    spread = F.xxhash64("span", "before", "after")
+    kept = found.groupBy("kind", "strict", F.pmod(spread, F.lit(KIND_SPANS)).alias("place")).agg(
+        F.min(F.struct(spread.alias("spread"), "span", "before", "after")).alias("x")
+    )
+    return sorted(kept.select("kind", "strict", "x.*").collect(), key=lambda r: (r.spread, r.kind, r.strict, r.span, r.before, r.after))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -305,16 +323,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     total = texts.count()
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE_DOCS / max(1, total)))
-    item = "struct<strict:boolean,kind:int,span:string,before:string,after:string>"
-    examples = F.pandas_udf(_examples, f"array<{item}>")
-    learned = (
-        texts.filter(chosen & F.col("text").rlike("[0-9@]"))
-        .select(F.explode(examples("text")).alias("x"))
-        .select("x.*")
-        .orderBy(F.xxhash64("span", "before"), "span", "before", "after", "kind")
-        .limit(SAMPLE_SPANS)
-        .collect()
-    )
+    learned = _examples(texts.filter(chosen))
+    finds = Counter(r.kind for r in learned if r.strict)
+    rare = tuple(kind for kind in range(len(KINDS)) if finds[kind] < ENOUGH_FINDS)
+    if rare and total > SAMPLE_DOCS:
+        learned = [r for r in learned if not (r.strict and r.kind in rare)] + _examples(texts, rare)
     judge = fit_judge(
         [(r.kind, r.span, r.before, r.after) for r in learned if r.strict], [(r.kind, r.span, r.before, r.after) for r in learned if not r.strict]
     )

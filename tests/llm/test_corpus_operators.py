@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ladderscope.llm import chat_format, decontamination, mixing, sharding, token_files
+from ladderscope.llm import chat_format, decontamination, mixing, personal_data, sharding, token_files
 from ladderscope.llm.html_text import main_text
 from ladderscope.llm.language_model import score_documents
 from ladderscope.llm.near_duplicates import near_duplicate_groups
@@ -186,6 +186,20 @@ def test_spelled_out_addresses_need_no_digit_elsewhere_in_the_text(spark):
     assert spans == [[form] for form in forms]
 
 
+def test_kinds_are_learned_beside_many_copies_and_where_they_are_rare(spark, monkeypatch):
+    # made-up numbers; the copies share one address, and phones stand in one text of fifty
+    monkeypatch.setattr(personal_data, "SAMPLE_DOCS", 20)
+    rows = spark.range(10_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 50 > 0, "a copy with 10.0.0.1 and more " * 5)
+        .otherwise(F.format_string("so +1 (555) %03d-%04d and", F.col("id") % 900 + 100, F.col("id") % 8999 + 1000))
+        .alias("text"),
+    )
+    asked = spark.createDataFrame([(-1, "so (555) 010-9999 and")], "doc_id long, text string")
+    (found,) = find_personal_data(rows.union(asked)).where("doc_id = -1").collect()
+    assert [(s.kind, s.start, s.end) for s in found.spans] == [("phone", 3, 17)]
+
+
 def test_main_text_leaves_out_page_furniture():
     body = "A sentence that is long enough to stand in an article, &amp; more of it to read here."
     page = (
