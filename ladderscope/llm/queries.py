@@ -13,6 +13,8 @@ from ladderscope.llm.language_model import score_documents
 from ladderscope.llm.near_duplicates import near_duplicate_groups
 from ladderscope.llm.personal_data import KINDS, find_personal_data
 from ladderscope.llm.quality import judge_quality
+from ladderscope.llm.repeated_passages import remove_repeats
+from ladderscope.llm.source_divergence import audit_sources
 from ladderscope.llm.storage import RunFolder
 from ladderscope.sources.tables import read_table
 
@@ -84,3 +86,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from every document."""
     return mixing.mixed_sizes(read_table(spark, tables_dir, "documents"), RunFolder(spark, "mixing"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's vocabulary lies from other sources, and the terms that set it apart."""
+    return audit_sources(read_table(spark, tables_dir, "documents"), RunFolder(spark, "source-divergence"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"), RunFolder(spark, "repeated-passages"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
