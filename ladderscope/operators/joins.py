@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,3 +50,18 @@ def day_band(events: DataFrame, anchor: Column, days: int, day: str = "day", pha
         .withColumn(phase, F.when(F.col("__offset") < 0, F.lit("pre")).otherwise(F.lit("post")))
         .drop("__offset")
     )
+
+
+def as_of_join(facts: DataFrame, states: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str]) -> DataFrame:
+    """Each fact with the ``columns`` of its keys' latest state up to the fact's ``day``.
+
+    ``states`` has at most one row per keys and day. Facts without an earlier state are
+    dropped. Both inputs meet in one window sorted by day, which reads every row once
+    where a range join would pair each fact with all earlier states.
+    """
+    marked = states.select(*keys, day, F.struct(*columns).alias("__state"), F.lit(True).alias("__is_state"))
+    rows = facts.withColumn("__is_state", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys).orderBy(day, F.desc("__is_state")).rowsBetween(Window.unboundedPreceding, 0)
+    latest = rows.withColumn("__state", F.last("__state", ignorenulls=True).over(so_far))
+    kept = latest.where(~F.col("__is_state") & F.col("__state").isNotNull())
+    return kept.select(*facts.columns, *[F.col("__state")[c].alias(c) for c in columns])

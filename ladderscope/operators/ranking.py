@@ -27,3 +27,29 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = "position") ->
     (dozens to thousands of rows), never on a fact table.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_orders(
+    df: DataFrame, group: str, item: str, texts: Sequence[str], numbers: Sequence[str], ties: Sequence[Column]
+) -> DataFrame:
+    """The place of each ``item`` of a group in every order by one column: ascending and descending.
+
+    Text follows the Unicode collation of the root locale. NULLs come last in both directions,
+    and ``ties`` order equal values, and NULLs, alike in both. Groups are small lists: each of
+    their rows gives two rows per column.
+    """
+    values = [F.struct(F.lit(c).alias("sort_key"), F.lit(None).cast("bigint").alias("number"), F.col(c).alias("text")) for c in texts]
+    values += [
+        F.struct(F.lit(c).alias("sort_key"), F.col(c).cast("bigint").alias("number"), F.lit(None).cast("string").alias("text"))
+        for c in numbers
+    ]
+    tied = df.withColumn("__tie", F.row_number().over(Window.partitionBy(group).orderBy(*ties)))
+    rows = tied.select(group, item, "__tie", F.inline(F.array(*values)))
+    by_value = Window.partitionBy(group, "sort_key").orderBy("number", F.collate("text", "UNICODE"))
+    known = F.coalesce("number", F.length("text")).isNotNull()
+    rows = rows.withColumn("__place", F.when(known, F.dense_rank().over(by_value)))
+    signed = {"asc": F.col("__place"), "desc": -F.col("__place")}
+    directions = [F.struct(F.lit(name).alias("direction"), place.alias("__signed")) for name, place in signed.items()]
+    rows = rows.select(group, item, "sort_key", "__tie", F.inline(F.array(*directions)))
+    place = F.row_number().over(Window.partitionBy(group, "sort_key", "direction").orderBy(F.col("__signed").asc_nulls_last(), "__tie"))
+    return rows.select(group, "sort_key", "direction", item, place.alias("position"))

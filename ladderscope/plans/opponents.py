@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ladderscope.functions.domain import race_from_uid
 from ladderscope.operators.aggregates import upper_median
 from ladderscope.operators.dedup import latest_per_key
-from ladderscope.operators.ranking import top_k_per_group
+from ladderscope.operators.ranking import sort_orders, top_k_per_group
 from ladderscope.plans.curated import latest_character_matches, own_side
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -184,6 +184,12 @@ def opponent_table(h2h: DataFrame, change: DataFrame, race: str | None = None) -
     )
 
 
+def opponent_sort_orders(table: DataFrame) -> DataFrame:
+    """Where each opponent stands in a player's list, for every column and direction to sort by."""
+    newest_first = [F.col("last_date").desc(), F.col("uid").asc()]
+    return sort_orders(table, "player_id", "uid", ["name", "btag", "race"], ["faced", "wl", "mmr", "delta"], newest_first)
+
+
 def player_trend(main: DataFrame, change: DataFrame, recent: DataFrame) -> DataFrame:
     """Each player's main team, display name and own rating change."""
     mine = own_side()

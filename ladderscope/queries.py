@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from ladderscope import pipeline
 from ladderscope.plans import analyses as A
 from ladderscope.plans import curated as C
+from ladderscope.plans import ladder_matches as M
 from ladderscope.plans import opponents as L
 from ladderscope.plans import pro as P
 from ladderscope.plans import serving as X
 from ladderscope.session import new_run_root
-from ladderscope.sources import export, landing
+from ladderscope.sources import export, landing, replay
 from ladderscope.sources.feeds import feed_report
 from ladderscope.sources.tables import read_stream, replace_table
 from ladderscope.streaming import upserts as S
@@ -53,6 +54,16 @@ def write_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, root).select("_file", "source", "endpoint", "dt", "hh")
 
 
+def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None = None, until: dt.date | None = None) -> DataFrame:
+    """Per day and feed: files that the day's load added, and known ones it passed over.
+
+    Given the ``root`` of an earlier call, only days after its last one are loaded.
+    """
+    root = root or new_run_root(spark, "daily_loads")
+    replay.load_days(Inputs(spark, tables_dir).raw("landing_docs"), root, until)
+    return replay.load_reports(spark, root).drop("step")
+
+
 def validate_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: loaded documents, null and empty payloads, last ingest time."""
     return _store(spark, feed_report(Inputs(spark, tables_dir).docs), "raw_feed_report")
@@ -167,6 +178,19 @@ def patch_event_study(spark, tables_dir):
     return _store(spark, _event_study(spark, tables_dir), "patch_event_study")
 
 
+def patch_effect_by_league(spark, tables_dir):
+    """Ladder win rate of each matchup before and after each patch, by region and league."""
+    inputs = Inputs(spark, tables_dir)
+    sides = M.match_sides(inputs.raw("character_matches"))
+    return _store(spark, M.patch_effect_by_league(sides, inputs.team_snapshots(), _releases(inputs)), "patch_effect_by_league")
+
+
+def balance_at_equal_rating(spark, tables_dir):
+    """Each canonical matchup's win rate between equally rated ladder players."""
+    counts = M.rating_gap_counts(M.match_sides(Inputs(spark, tables_dir).raw("character_matches")))
+    return M.balance_at_equal_rating(_store(spark, counts, "rating_gaps"))
+
+
 def patch_findings(spark, tables_dir):
     """How many ladder and professional slices of each matchup rose or fell with each patch."""
     inputs = Inputs(spark, tables_dir)
@@ -412,6 +436,12 @@ def opponent_table(spark, tables_dir, race=None, **window):
     return _store(spark, _opponent_table(spark, tables_dir, race, **window), "opponent_table")
 
 
+def opponent_sort_orders(spark, tables_dir, **window):
+    """The place of every opponent in a player's list under each column and direction."""
+    table = _store(spark, _opponent_table(spark, tables_dir, **window), "opponent_table")
+    return L.opponent_sort_orders(table)
+
+
 def player_trend(spark, tables_dir, **window):
     return _player_trend(spark, tables_dir, **window)
 

@@ -80,6 +80,31 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp"))
 
 
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every document of a landing archive that holds one gzipped JSON document per file.
+
+    ``_file`` is a file's path from ``raw/`` on, and its folders give ``source``, ``endpoint``,
+    ``dt`` and, for hourly feeds, ``hh``: where a document lies decides what it is, never what
+    it says. ``payload`` is JSON text. A file that is not JSON keeps its row, without content.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json.gz").text(root, wholetext=True)
+    # file paths come percent-encoded
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    named = files.select(F.regexp_extract(path, r"/(raw/source=[^/]*/endpoint=[^/]*/dt=.*)$", 1).alias("_file"), F.try_parse_json("value").alias("doc"))
+
+    def folder(name: str) -> Column:
+        value = F.regexp_extract("_file", f"/{name}=([^/]*)/", 1)
+        return F.when(value != "", value).alias(name)
+
+    return named.where("_file != ''").select(
+        "_file",
+        *map(folder, ("source", "endpoint", "dt", "hh")),
+        F.try_variant_get("doc", "$.ingest_ts", "string").cast("timestamp").alias("ingest_ts"),
+        F.try_variant_get("doc", "$.request_params", "map<string,string>").alias("request_params"),
+        F.to_json(F.try_variant_get("doc", "$.payload", "variant")).alias("payload"),
+    )
+
+
 def append_new_paths(batch: DataFrame, raw_root: str) -> None:
     """Append each landing path's first version unless one as early is stored.
 
