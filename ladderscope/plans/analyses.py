@@ -21,7 +21,7 @@ from ladderscope.functions.domain import (
     wilson_low,
     with_wilson,
 )
-from ladderscope.operators.aggregates import approx_quartiles, quartiles, sorted_join
+from ladderscope.operators.aggregates import approx_quartiles, quartiles, sorted_join, split_quartiles
 from ladderscope.operators.dedup import latest_per_key
 from ladderscope.operators.joins import day_band, interval_days, previous_period_join
 from ladderscope.operators.reshape import unpivot_present
@@ -295,11 +295,10 @@ def _team_month_gains(snapshots: DataFrame, min_games: int) -> DataFrame:
 def climb_rate_by_race(snapshots: DataFrame, min_games: int = 10) -> DataFrame:
     """Exact quartiles of monthly rating gain per 30 games by month, region, league, race."""
     gains = _team_month_gains(snapshots, min_games)
-    q = gains.groupBy("month", "region", "league", "race").agg(
-        F.count(F.lit(1)).alias("teams"), quartiles("value").alias("q")
-    )
+    q = split_quartiles(gains, ["month", "region", "league", "race"], "value")
     return q.select(
-        "month", "region", "league", "race", "teams",
+        "month", "region", "league", "race",
+        F.col("rows").alias("teams"),
         F.col("q")[0].alias("gain_per_30games_p25"),
         F.col("q")[1].alias("gain_per_30games_p50"),
         F.col("q")[2].alias("gain_per_30games_p75"),

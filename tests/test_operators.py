@@ -6,10 +6,11 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ladderscope.functions import domain
-from ladderscope.operators.aggregates import dominant_value, quartiles, sorted_join, upper_median
+from ladderscope.operators.aggregates import dominant_value, quartiles, sorted_join, split_quartiles, upper_median
 from ladderscope.operators.dedup import latest_per_bucket, latest_per_key
 from ladderscope.operators.joins import day_band, interval_days, previous_period_join
 from ladderscope.operators.ranking import top_k_per_group
@@ -78,6 +79,20 @@ def test_day_band_labels_pre_and_post(spark):
     ]
 
 
+def test_split_quartiles_equal_those_of_whole_groups(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice(["hot", "hot", "a", None]), rng.choice([0.0, None, rng.uniform(-5, 5), rng.gauss(0, 1e6)])) for _ in range(500)]
+    rows += [("one", -2.5), ("two", 1.0), ("two", 2.0), ("none", None), ("equal", 7.0), ("equal", 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    want = {r.g: (r.n, r.q) for r in df.groupBy("g").agg(F.count("*").alias("n"), quartiles("x").alias("q")).collect()}
+    found = split_quartiles(df, ["g"], "x").collect()
+    assert len(found) == len(want)
+    for r in found:
+        rows_of_group, q = want[r.g]
+        assert r["rows"] == rows_of_group
+        assert r.q == (q and pytest.approx(q))
+
+
 def test_quartiles_and_upper_median_match_python(spark):
     rng = random.Random(3)
     rows = [(g, rng.choice([None, rng.uniform(-5, 5)])) for g in "abc" for _ in range(rng.randint(1, 30))]
