@@ -102,56 +102,44 @@ def dim_patch(patch_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- balance frames
 
 
-def _first_by_id(df: DataFrame, key: str) -> DataFrame:
-    """First element (lowest position) of each id within one report."""
-    cols = [c for c in df.columns if c not in ("_file", key, "pos")]
-    best = df.groupBy("_file", key).agg(F.min(F.struct("pos", *cols)).alias("__e"))
-    return best.select("_file", key, *[F.col(f"__e.{c}").alias(c) for c in cols])
-
-
 def balance_frames(reports: DataFrame) -> DataFrame:
     """Typed win and game counts per season, region, league, tier, map, race pair and minute.
 
     Film, spec and map ids are local to one report (``_file``), so each frame is
     resolved against its own report's lists: a frame without a film, or a film
     without a spec, is dropped; a missing map leaves ``map_name`` NULL; a repeated id
-    resolves to its first element. Reports are hash-partitioned by path once, and
-    the lists are exploded and joined on ``(_file, id)`` inside those partitions, so
-    the frames never shuffle for the lookups. Reports are cumulative, so per key the
-    frame of the newest report wins; counts are never added across reports.
+    resolves to its first element. A film finds its spec and map in its own row, as a
+    report has only a few of them; frames, the long list, then join the films. That join
+    shuffles on purpose: one input file holds hundreds of thousands of frames, which one
+    task would otherwise also have to resolve and sort. Reports are cumulative, so per key
+    the frame of the newest report wins; counts are never added across reports.
     """
     p = F.col("request_params")
-    by_report = reports.select(
+    frames = reports.select(
         "_file",
         "ingest_ts",
         p["season"].try_cast("int").alias("season_bnet_id"),
         p["region"].alias("region"),
         p["league"].alias("league"),
         p["tier"].alias("tier"),
-        "frames",
-        "films",
-        "specs",
-        "maps",
-    ).repartition("_file")
-    frames = by_report.select(
-        "_file", "ingest_ts", "season_bnet_id", "region", "league", "tier", F.inline("frames")
+        F.inline("frames"),
     ).withColumnRenamed("number", "frame_number")
-    films = _first_by_id(by_report.select("_file", F.posexplode("films").alias("pos", "f")).select(
-        "_file", "pos", "f.film_id", "f.map_id", "f.spec_id"), "film_id")
-    specs = _first_by_id(by_report.select("_file", F.posexplode("specs").alias("pos", "s")).select(
-        "_file", "pos", "s.spec_id", "s.race", "s.versus_race", "s.frame_duration"), "spec_id")
-    maps = _first_by_id(by_report.select("_file", F.posexplode("maps").alias("pos", "m")).select(
-        "_file", "pos", "m.map_id", F.col("m.name").alias("map_name")), "map_id")
-    film_dim = films.join(specs, ["_file", "spec_id"], "inner").join(maps, ["_file", "map_id"], "left").select(
+    films = reports.select("_file", "specs", "maps", F.posexplode("films").alias("pos", "film"))
+    spec = F.get(F.filter("specs", lambda s: s["spec_id"] == F.col("film.spec_id")), 0)
+    on_map = F.get(F.filter("maps", lambda m: m["map_id"] == F.col("film.map_id")), 0)
+    first = films.groupBy("_file", F.col("film.film_id").alias("film_id")).agg(
+        F.min(F.struct("pos", F.col("film.map_id").alias("map_id"), on_map["name"].alias("map_name"), spec.alias("spec"))).alias("f")
+    )
+    film_dim = first.where("f.spec is not null").select(
         "_file",
         "film_id",
-        "map_id",
-        "map_name",
-        race_name(F.col("race")).alias("race"),
-        race_name(F.col("versus_race")).alias("versus_race"),
-        "frame_duration",
+        "f.map_id",
+        "f.map_name",
+        race_name(F.col("f.spec.race")).alias("race"),
+        race_name(F.col("f.spec.versus_race")).alias("versus_race"),
+        "f.spec.frame_duration",
     )
-    resolved = frames.join(film_dim, ["_file", "film_id"], "inner")
+    resolved = frames.join(film_dim.hint("shuffle_hash"), ["_file", "film_id"], "inner")
     keys = ["season_bnet_id", "region", "league", "tier", "map_id", "race", "versus_race", "frame_number"]
     best = latest_per_key(resolved, keys, [*newest(), F.col("games").desc(), F.col("wins").desc()])
     return best.select(

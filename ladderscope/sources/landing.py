@@ -39,27 +39,25 @@ def landing_partitions(df: DataFrame) -> DataFrame:
     )
 
 
-def write_landing(docs: DataFrame, root: str) -> None:
+def write_landing(docs: DataFrame, root: str, file_bytes: int = 256 << 20) -> None:
     """Append documents as gzipped JSON lines below ``root``.
 
-    Folders are ``source=S/endpoint=E/dt=YYYY-MM-DD`` plus ``/hh=HH`` for hourly feeds.
-    Appends write new uniquely named part files and never overwrite a file.
+    Folders are ``source=S/endpoint=E/dt=YYYY-MM-DD`` plus ``/hh=HH`` for hourly feeds. A
+    folder gets one file for every ``file_bytes`` of its text, so a large feed is written by
+    many tasks and a small one leaves no crumbs. Appends write new uniquely named part files
+    and never overwrite a file.
     """
     rows = landing_partitions(docs)
-    rows = rows.select(
-        "source", "endpoint", "dt", "hh", wrap_envelope(rows).alias("value")
-    )
+    folder = F.concat_ws("/", "source", "endpoint", "dt", "hh").alias("folder")
+    rows = rows.select("source", "endpoint", "dt", "hh", folder, "_file", wrap_envelope(rows).alias("value"))
+    sizes = rows.groupBy("folder").agg((1 + F.floor(F.sum(F.length("value")) / file_bytes)).alias("files"))
+    dealt = rows.join(sizes, "folder").withColumn("part", F.pmod(F.xxhash64("_file"), "files")).repartition("folder", "part")
+    dealt = dealt.drop("folder", "_file", "files", "part").persist()
     hourly = F.col("hh").isNotNull()
-    (
-        rows.where(~hourly).drop("hh")
-        .write.mode("append").option("compression", "gzip")
-        .partitionBy("source", "endpoint", "dt").text(root)
-    )
-    (
-        rows.where(hourly)
-        .write.mode("append").option("compression", "gzip")
-        .partitionBy("source", "endpoint", "dt", "hh").text(root)
-    )
+    for part, folders in ((dealt.where(~hourly).drop("hh"), []), (dealt.where(hourly), ["hh"])):
+        writer = part.write.mode("append").option("compression", "gzip")
+        writer.partitionBy("source", "endpoint", "dt", *folders).text(root)
+    dealt.unpersist()
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
