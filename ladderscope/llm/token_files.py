@@ -25,13 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ladderscope.llm.words import span_hashes, text_buffers
+
 SEGMENT_TOKENS = 1 << 20
 SAMPLE_EVERY = 256
-#: Words whose token ids a worker remembers.
-CACHED_WORDS = 500_000
+#: Bytes of text that are encoded at once.
+BLOCK_BYTES = 4 << 20
+#: Words whose token ids a worker remembers; one block has no more than half of them.
+CACHED_WORDS = 4_000_000
 #: Words that are encoded in one call of the tokenizer.
 JOINED_WORDS = 100
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
 SEGMENT_SCHEMA = (
     "first_id long, last_id long, number long, n_tokens long, doc_ids array<long>, id_bytes int, ids binary, "
     "low_bits int, low binary, high binary, samples array<long>"
@@ -84,21 +91,15 @@ class EliasFano:
         field = int.from_bytes(self.low[first // 8 : (first + self.low_bits + 7) // 8], "little")
         return ((position - i) << self.low_bits) | ((field >> (first % 8)) & ((1 << self.low_bits) - 1))
 
-    def decode(self) -> np.ndarray:
-        """All numbers at once."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, dtype=np.uint8), bitorder="little"))
-        bits = np.unpackbits(np.frombuffer(self.low, dtype=np.uint8), count=self.count * self.low_bits, bitorder="little")
-        low = bits.reshape(self.count, self.low_bits).astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
-        return ((ones - np.arange(self.count)) << self.low_bits) | low
-
 
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins words across spaces.
 
-    Such a tokenizer gives a text the ids of its words one after another, so each frequent
-    word is encoded once. Only spaces and line feeds separate words here; whatever else
-    stands between them is left to the tokenizer. Where the tokenizer ignores case, or
-    separates letters from a comma or full stop after them, words share more of the work.
+    Such a tokenizer gives a text the ids of its words one after another, so each distinct
+    word is encoded once: words are found, told apart by a 64-bit hash and replaced by their
+    ids for a whole block of text at a time. Only spaces and line feeds separate words here;
+    whatever else stands between them is left to the tokenizer. Where the tokenizer ignores
+    case, or separates letters from a comma or full stop after them, words share more work.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -110,12 +111,17 @@ class WordEncoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_piece = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._ends_piece[[i for token, i in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
         letters = string.ascii_uppercase
         self._ignores_case = self._ids([letters, *letters]) == self._ids([letters.lower(), *letters.lower()])
         stem, *marks, with_comma, with_stop = self._ids(["ab", ",", ".", "ab,", "ab."])
-        self._marks = {b",": marks[0], b".": marks[1]} if [stem + m for m in marks] == [with_comma, with_stop] else {}
+        self._marks = {",": marks[0], ".": marks[1]} if [stem + m for m in marks] == [with_comma, with_stop] else {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty table of words: their hashes, ascending, and where their ids stand."""
+        self._hashes = np.zeros(0, dtype=np.uint64)
+        self._starts, self._sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._pool = np.zeros(0, dtype=self.dtype)
 
     def _ids(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -142,44 +148,62 @@ class WordEncoder:
                 out += self._ids(group)
         return out
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Make the ids of all ``words`` known; words not used for long are forgotten."""
-        if len(self._recent) + len(words) > CACHED_WORDS:
-            self._older, self._recent = self._recent, {}
-        known, new, marked = self._recent, set(), []
-        for word in words:
-            if word in self._older:
-                known[word] = self._older[word]
-            elif word[-1:] in self._marks and word[:-1].decode().isalpha():
-                marked.append(word)
-                if word[:-1] not in known:
-                    new.add(word[:-1])
-            else:
-                new.add(word)
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; those that end in a mark use the ids of their letters."""
+        stems = [word[:-1] if word[-1:] in self._marks and word[:-1].lower().isalpha() else word for word in words]
         plain, other = [], []
-        for word in new:
-            text = word.decode()
-            (plain if text.isalpha() else other).append((word, text))
-        for some, encode in ((plain, self._ids_of_letters), (other, self._ids)):
-            known.update(zip([word for word, _ in some], encode([text for _, text in some]), strict=True))
-        for word in marked:
-            known[word] = known[word[:-1]] + self._marks[word[-1:]]
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """The ids of each UTF-8 text as numbers of ``dtype``; null counts as empty."""
-        split = []
-        for text in texts:
-            text = (text or b"").replace(b"\n", b" ")
+        for stem in dict.fromkeys(stems):
+            (plain if stem.isalpha() else other).append(stem)
+        known = dict(zip([*plain, *other], [*self._ids_of_letters(plain), *self._ids(other)], strict=True))
+        return [known[stem] if stem is word else known[stem] + self._marks[word[-1]] for stem, word in zip(stems, words, strict=True)]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words with their ascending hashes to the table."""
+        ids = self._ids_of_words(words)
+        sizes = np.array([len(x) // self.dtype.itemsize for x in ids], dtype=np.int64)
+        starts = len(self._pool) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self._hashes, hashes)
+        self._pool = np.concatenate([self._pool, np.frombuffer(b"".join(ids), dtype=self.dtype)])
+        self._hashes, self._starts = np.insert(self._hashes, at, hashes), np.insert(self._starts, at, starts)
+        self._sizes = np.insert(self._sizes, at, sizes)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text as numbers of ``dtype``; null counts as empty."""
+        data, offsets = text_buffers(texts)
+        row = 0
+        while row < len(texts):
+            end = max(int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1, row + 1)
+            yield from self._encode_block(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+            row = end
+
+    def _encode_block(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        if self._ignores_case:
+            lower = _LOWER[data]
             # special tokens, which start with this character, are told apart by case
-            if self._ignores_case and b"<" not in text:
-                text = text.lower()
-            split.append(text.split(b" "))
-        words = set().union(*split)
-        new = words.difference(self._recent)
-        if len(self._recent) + len(new) > CACHED_WORDS:
-            new = words
-        self._learn(new)
-        return [b"".join(map(self._recent.__getitem__, words)) for words in split]
+            for text in np.unique(np.searchsorted(bounds, np.flatnonzero(data == ord("<")), side="right") - 1):
+                lower[bounds[text] : bounds[text + 1]] = data[bounds[text] : bounds[text + 1]]
+            data = lower
+        inside = (data != ord(" ")) & (data != ord("\n"))
+        opens, closes = inside.copy(), inside.copy()
+        edges = bounds[(bounds > 0) & (bounds < len(data))]
+        opens[1:] &= ~inside[:-1]
+        closes[:-1] &= ~inside[1:]
+        opens[edges], closes[edges - 1] = inside[edges], inside[edges - 1]
+        starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+        distinct, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self._hashes) + len(distinct) > CACHED_WORDS:
+            self._forget()
+        new = ~np.isin(distinct, self._hashes, assume_unique=True)
+        if new.any():
+            raw = data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in spans])
+        entry = np.searchsorted(self._hashes, distinct)[word]
+        sizes = self._sizes[entry]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._pool[np.repeat(self._starts[entry] - upto[:-1], sizes) + np.arange(upto[-1])]
+        return np.split(ids, upto[np.searchsorted(starts, bounds[1:-1])])
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -215,15 +239,13 @@ def _encoder_of_segments(tokenizer_file: str, end_id: int):
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         doc_ids, ids, size, number = [], [], 0, 0
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                for doc_id, tokens in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).cast(pa.binary()).to_pylist()), strict=True):
-                    doc_ids.append(doc_id)
-                    ids.append(tokens + end)
-                    size += len(ids[-1]) // encoder.dtype.itemsize
-                    if size >= SEGMENT_TOKENS:
-                        yield _segment(number, doc_ids, ids, encoder.dtype)
-                        doc_ids, ids, size, number = [], [], 0, number + 1
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                doc_ids.append(doc_id)
+                ids.append(tokens.tobytes() + end)
+                size += len(tokens) + 1
+                if size >= SEGMENT_TOKENS:
+                    yield _segment(number, doc_ids, ids, encoder.dtype)
+                    doc_ids, ids, size, number = [], [], 0, number + 1
         if ids:
             yield _segment(number, doc_ids, ids, encoder.dtype)
 
@@ -244,7 +266,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             bounds = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], np.array(row["samples"]))
-            ends = bounds.decode()
+            ends = np.array([bounds.select(i) for i in range(bounds.count)])
             starts = np.concatenate([[0], ends[:-1]])
             ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype("<u4")
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]

@@ -11,6 +11,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,7 +126,18 @@ def test_elias_fano_returns_every_boundary(step):
     rng = np.random.default_rng(3)
     values = np.cumsum(rng.integers(0, step + 1, 1000))
     coded = token_files.EliasFano.encode(values)
-    assert coded.decode().tolist() == values.tolist() == [coded.select(i) for i in range(1000)]
+    assert [coded.select(i) for i in range(1000)] == values.tolist()
+
+
+def test_words_are_encoded_as_the_tokenizer_encodes_whole_texts():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(8)
+    odd = [*"İßéΣςǅﬁ中한ŉ<|>'.,!-1Az\t\r\x0b\x0c\x00\x7f\u0307\u200d\xa0\u2003", " ", " ", "\n"]
+    texts = ["TARİHİ.", "TARİHİ,", "", None, "<|endoftext|> A <|ENDOFTEXT|>"]
+    for _ in range(5000):
+        texts.append("".join(rng.choice([*odd, chr(rng.randint(32, 0xD7FF))]) for _ in range(rng.randint(1, 40))))
+    for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.string())), strict=True):
+        assert ids.tolist() == encoder._tokenizer.encode(text or "", add_special_tokens=False).ids, ascii(text)
 
 
 def test_token_files_hold_the_ids_of_whole_texts(spark, docs, tmp_path):
