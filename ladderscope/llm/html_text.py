@@ -2,16 +2,17 @@
 
 Markup is stripped so that every block element becomes a line. Parts that are never main
 text (scripts, styles, forms, menus, page headers and footers, sidebars, and elements named
-as adverts, notices or comments) are removed with all they hold; so is what lies outside
-the page's article or main element, where it has one. Over the remaining lines, text
-lengths are summed in sliding windows: the main text begins where the sums surge and ends
-where they dive, and everything between is kept, short lines too.
+as adverts, notices or comments) are removed with all they hold, however long they are. Over
+the remaining lines, text lengths are summed in sliding windows: the main text begins where
+the sums surge and ends where they dive, and everything between is kept, short lines too. An
+article or main element is taken whole, and the windows find long text beside it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,9 +24,6 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 #: Characters in a window that mark main text.
 SURGE_CHARS = 80
-#: Characters that a line counts for besides its own if it stands in an article element: enough
-#: for lists of short words, too little for single digits and signs.
-ARTICLE_CHARS = 24
 #: Characters of dense text outside the article that belong to the main text, however long the article is.
 LONG_TEXT_CHARS = 240
 
@@ -55,6 +53,9 @@ FURNITURE = re.compile(
 #: Names that are furniture outside an article and hold the title inside.
 HEADER = re.compile(r"(?:(?:site|global|main|top|page)[_-]?)?header", re.IGNORECASE)
 
+#: Parts of names for readers' comments. An article element inside is one comment.
+DISCUSSION = re.compile(r"comment|disqus|respond|repl(?:y|ies)", re.IGNORECASE)
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
@@ -62,21 +63,35 @@ _TOKEN = re.compile(
     r"<(/?)([A-Za-z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)(?:>|$)",
     re.DOTALL,
 )
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(text)}
+
 
+def _furniture_name(tag: str, attributes: dict[str, str], in_article: bool) -> str | None:
+    """What makes an element look like furniture: its tag or one of its names, or None."""
+    names = [name for key in ("class", "id", "role") for name in attributes.get(key, "").split()]
+    if tag not in ("html", "body", "main", "article"):
+        if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or _UNSEEN.search(attributes.get("style", "")):
+            return "hidden"
+        for name in names:
+            if FURNITURE.fullmatch(name) or not in_article and HEADER.fullmatch(name):
+                return name
+    return tag if tag in DROPPED or tag == "header" and not in_article else None
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in DROPPED:
-        return True
-    if tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body", "main", "article") or not attributes:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    names = [name for _, a, b, c in _NAMES.findall(attributes) for name in (a or b or c).split()]
-    return any(FURNITURE.fullmatch(name) or not in_article and HEADER.fullmatch(name) for name in names)
+
+@dataclass
+class Element:
+    """An element that looks like furniture."""
+
+    parent: int  # the next such element around it, or 0
+    in_article: bool
+    discussion: bool
+    titled: bool = False  # holds a heading of the first level
+    closed: bool = False
 
 
 class Line(NamedTuple):
@@ -94,34 +109,42 @@ class Piece(NamedTuple):
     heading: bool
 
 
-def _dropped(pieces: list[Piece], parents: list[int]) -> list[bool]:
+def _dropped(pieces: list[Piece], elements: list[Element]) -> list[bool]:
     """Which of the elements that look like furniture are, or stand in one that is.
 
-    One that holds most of the articles' text is no furniture whatever its name, nor is one
-    that holds most of the page's text, if that is more than a few words. So an element that
-    was never closed does not take the rest of the page with it.
+    Some only look like it because of a name: an element around the article, or on a page
+    without one, an element with most of the text that holds the title or has hardly any text
+    beside it. One that was never closed and holds most of the text is spared, too, so that it
+    does not take the rest of the page with it.
     """
-    sizes, in_articles = [0] * len(parents), [0] * len(parents)
+    own, in_articles = [0] * len(elements), [0] * len(elements)
     for piece in pieces:
         if piece.text:
             size = len(piece.text) - piece.text.count(" ")
-            sizes[piece.furniture] += size
+            own[piece.furniture] += size
             in_articles[piece.furniture] += size * piece.in_article
-    for element in range(len(parents) - 1, 0, -1):
-        sizes[parents[element]] += sizes[element]
-        in_articles[parents[element]] += in_articles[element]
-    least = LONG_TEXT_CHARS if in_articles[0] else SURGE_CHARS
-    dropped = [False] * len(parents)
-    for element in range(1, len(parents)):
-        most = 2 * in_articles[element] > in_articles[0] or 2 * sizes[element] > sizes[0] and sizes[element] >= least
-        dropped[element] = dropped[parents[element]] or not most
+    sizes = own.copy()
+    for element in range(len(elements) - 1, 0, -1):
+        sizes[elements[element].parent] += sizes[element]
+        in_articles[elements[element].parent] += in_articles[element]
+    dropped, beside = [False] * len(elements), own.copy()
+    for number, element in enumerate(elements[1:], 1):
+        most, around = 2 * sizes[number] > sizes[0], 2 * in_articles[number] > in_articles[0]
+        if not element.closed:
+            spared = most or around
+        elif in_articles[0]:
+            spared = around and not element.in_article
+        else:
+            spared = most and (element.titled or beside[element.parent] < SURGE_CHARS <= sizes[number])
+        dropped[number] = dropped[element.parent] or not spared
+        beside[number] += beside[element.parent]
     return dropped
 
 
 def text_lines(page: str) -> list[Line]:
     """The page's lines of text without furniture."""
-    pieces, parents = _pieces(page)
-    dropped = _dropped(pieces, parents)
+    pieces, elements = _pieces(page)
+    dropped = _dropped(pieces, elements)
     lines: list[Line] = []
     buffer: list[str] = []
     for piece in pieces:
@@ -137,10 +160,10 @@ def text_lines(page: str) -> list[Line]:
     return lines
 
 
-def _pieces(page: str) -> tuple[list[Piece], list[int]]:
-    """The page in pieces, and for each element that looks like furniture the next one around it."""
+def _pieces(page: str) -> tuple[list[Piece], list[Element]]:
+    """The page in pieces, and its elements that look like furniture; number 0 is the page."""
     pieces: list[Piece] = []
-    parents = [0]
+    elements = [Element(0, False, False)]
     open_tags: list[tuple[str, int, bool]] = []  # tag, furniture around its text, in an article
     furniture, article = 0, False
 
@@ -171,6 +194,9 @@ def _pieces(page: str) -> tuple[list[Piece], list[int]]:
         if found[1]:
             depth = next((k for k, x in enumerate(reversed(open_tags), 1) if x[0] == tag), 0)
             if depth:
+                own = open_tags[-depth][1]
+                if own != (open_tags[-depth - 1][1] if depth < len(open_tags) else 0):
+                    elements[own].closed = True
                 close(depth)
             continue
         if tag in VOID or found[3].endswith("/") and tag not in BLOCKS:
@@ -186,35 +212,39 @@ def _pieces(page: str) -> tuple[list[Piece], list[int]]:
                 break
             if other in BLOCKS:
                 break
-        if _is_furniture(tag, found[3], article):
-            parents.append(furniture)
-            furniture = len(parents) - 1
-        article = article or tag in ("article", "main")
+        name = _furniture_name(tag, _attributes(found[3]), article)
+        if name:
+            elements.append(Element(furniture, article, elements[furniture].discussion or bool(DISCUSSION.search(name))))
+            furniture = len(elements) - 1
+        if tag == "h1":
+            around = furniture
+            while around:
+                elements[around].titled = True
+                around = elements[around].parent
+        article = article or tag in ("article", "main") and not elements[furniture].discussion
         open_tags.append((tag, furniture, article))
     # the last line ends with the page, whatever is still open
     pieces.append(Piece(None, 0, article, any(tag in HEADINGS for tag, _, _ in open_tags[-3:])))
-    return pieces, parents
+    return pieces, elements
 
 
 def surge_and_dive(lines: list[Line]) -> tuple[int, int]:
     """First and last line (exclusive) of the text between the first surge and the last dive.
 
     A window's sum surges when it reaches ``SURGE_CHARS`` and dives when it falls below; short
-    lines at the outer ends of the first and last such window are left out unless they are the
-    article's. Without any surge the page has only short lines, and all of them count.
+    lines at the outer ends of the first and last such window are left out. An article's lines
+    all count, and dense text beside it if it is long. Without any surge or article the page
+    has only short lines, and all of them count.
     """
-    sums = [len(line.text) + ARTICLE_CHARS * line.in_article for line in lines]
     dense: set[int] = set()
     for k in range(len(lines)):
-        if sum(sums[k : k + WINDOW_LINES]) >= SURGE_CHARS:
+        if sum(len(line.text) for line in lines[k : k + WINDOW_LINES]) >= SURGE_CHARS:
             dense.update(range(k, min(len(lines), k + WINDOW_LINES)))
     # a dense window has at least one line with its fair part of the characters
-    weighty = [k for k in sorted(dense) if lines[k].in_article or WINDOW_LINES * len(lines[k].text) >= SURGE_CHARS]
+    weighty = [k for k, line in enumerate(lines) if line.in_article or k in dense and WINDOW_LINES * len(line.text) >= SURGE_CHARS]
     stretches = [list(own) for _, own in groupby(weighty or range(len(lines)), key=lambda k: lines[k].in_article)]
     article = sum(len(line.text) for line in lines if line.in_article)
     kept = [own for own in stretches if lines[own[0]].in_article or sum(len(lines[k].text) for k in own) >= min(article, LONG_TEXT_CHARS)]
-    # an article of short lines only can outweigh all dense text
-    kept = kept or [[k for k, line in enumerate(lines) if line.in_article]]
     return (kept[0][0], kept[-1][-1] + 1) if lines else (0, 0)
 
 

@@ -233,7 +233,32 @@ def test_an_article_element_outweighs_a_little_text_but_no_long_one():
     assert main_text(f"<article>{paragraphs}<p>End.</article><div>{rights}</div>") == f"{text}\n\nEnd."
     assert main_text(f"<article>{'<li>Salt' * 30}</article><div>{rights}</div>") == "\n\n".join(["Salt"] * 30)
     pages = "<p>1<p>2<p>3<p>4"
-    assert main_text(f"<main>{pages}{paragraphs}{pages}</main>") == f"3\n\n4\n\n{text}\n\n1\n\n2"
+    assert main_text(f"<main>{pages}{paragraphs}{pages}</main>") == "\n\n".join([*"1234", text, *"1234"])
+
+
+@pytest.mark.parametrize("around", ["<article>%s</article>%s", "<main><h1>T</h1>%s%s</main>", "<div><h1>T</h1>%s</div>%s", "%s%s"])
+@pytest.mark.parametrize(
+    "other",
+    ["<div id='comments'><h3>Ten replies</h3>%s</div>", "<footer>%s</footer>", "<aside>%s</aside>", "<section class='comments'><article class='comment'>%s</article></section>"],
+)
+def test_furniture_goes_however_long_it_is(around, other):
+    body = "A sentence that is long enough to stand in an article, and more of it to read here."
+    said = "Something that a reader or the site has to say, at a length that no article would need."
+    found = main_text(around % (f"<p>{body}" * 3, other % (f"<p>{said}" * 10)))
+    assert found == "\n\n".join(["T"] * ("<h1>" in around) + [body] * 3)
+
+
+def test_only_hidden_elements_count_as_hidden():
+    body = "A sentence that is long enough to stand in an article, and more of it to read here."
+    shown = "".join(f"<p {a}>{body}" for a in ("title='a hidden gem'", "data-x=hidden", "aria-hidden=false", "style='display: block'"))
+    gone = "".join(f"<p {a}>{body}</p>" for a in ("hidden", "HIDDEN=''", "aria-hidden='true'", "style='color: red; display:none'"))
+    assert main_text(f"<article>{shown}</p>{gone}</article>") == "\n\n".join([body] * 4)
+
+
+def test_windows_cut_short_lines_around_text_without_an_article_element():
+    body = "A sentence that is long enough to stand in an article, and more of it to read here."
+    links = "".join(f"<div>{name}</div>" for name in ("Home", "News", "About us", "Contact"))
+    assert main_text(f"{links}<p>{body}<p>Short.<p>{body}</p>{links}") == f"{body}\n\nShort.\n\n{body}"
 
 
 @pytest.mark.parametrize("name", ["content no-sidebar", "post comments-open", "widget", "site-footer"])
