@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderscope.functions.domain import (
@@ -26,6 +26,7 @@ from ladderscope.operators.dedup import latest_per_key
 from ladderscope.operators.joins import day_band, interval_days, previous_period_join
 from ladderscope.operators.reshape import unpivot_present
 from ladderscope.operators.windows import pool_share
+from ladderscope.plans.curated import FRAME_KEYS, frame_order, resolved_frames
 
 SLICE = ["season_bnet_id", "region", "league", "matchup"]
 LADDER_LEAGUES = ["GRANDMASTER", "MASTER", "DIAMOND"]
@@ -68,6 +69,40 @@ def balance_by_game_length(frames: DataFrame, max_minute: int = 60) -> DataFrame
     return with_wilson(pooled)
 
 
+def winrate_between_reports(reports: DataFrame) -> DataFrame:
+    """Win rate of each matchup in the games played between one balance report and the next.
+
+    Reports count from the season's start, so games are dated by growth. A frame grows where a
+    later day's report has a new version of it; these changes add up to the growth of its
+    matchup. Every report day from a matchup's first frames on has a row, also without growth.
+    """
+    league = ["season_bnet_id", "region", "league"]
+    day = F.to_date("ingest_ts").alias("report_date")
+    frames = resolved_frames(reports).where(F.col("race") != F.col("versus_race")).withColumn("report_date", day)
+    versions = latest_per_key(frames, [*FRAME_KEYS, "report_date"], frame_order())
+    earlier = Window.partitionBy(*FRAME_KEYS).orderBy("report_date")
+
+    def growth(measure: str) -> F.Column:
+        count = F.coalesce(measure, F.lit(0))
+        return (count - F.lag(count, 1, 0).over(earlier)).alias(measure)
+
+    changes = versions.select(*league, "report_date", matchup("race", "versus_race").alias("matchup"), growth("wins"), growth("games"))
+    grown = changes.groupBy(*league, "matchup", "report_date").agg(F.sum("wins").alias("wins"), F.sum("games").alias("games"))
+
+    asked = F.col("request_params")
+    days = reports.select(asked["season"].try_cast("int").alias("season_bnet_id"), asked["region"].alias("region"), asked["league"].alias("league"), day).distinct()
+    days = days.withColumn("previous_date", F.lag("report_date").over(Window.partitionBy(*league).orderBy("report_date")))
+    # one small list per league and day lets days without growth keep their rows
+    first = grown.groupBy(*league, "matchup").agg(F.min("report_date").alias("first_date"))
+    same = F.expr(" and ".join(f"day.{c} <=> first.{c}" for c in league))
+    rows = days.alias("day").join(first.alias("first"), same & (F.col("report_date") >= F.col("first_date"))).select("day.*", "matchup")
+    played = rows.withColumns({"wins": F.lit(0).cast("bigint"), "games": F.lit(0).cast("bigint")}).unionByName(grown, allowMissingColumns=True)
+    summed = played.groupBy(*league, "matchup", "report_date").agg(
+        F.max("previous_date").alias("previous_date"), F.sum("wins").alias("wins"), F.sum("games").alias("games")
+    )
+    return summed.withColumn("winrate", F.when(F.col("games") > 0, rate("wins", "games")))
+
+
 def season_patches(seasons: DataFrame, releases: DataFrame) -> DataFrame:
     """Versions released in each season and region, ``start_ts <= release_ts < end_ts``.
 

@@ -8,7 +8,7 @@ balance report) are resolved inside the row, which needs no join and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderscope.functions.domain import league_name, race_from_uid, race_name
@@ -102,8 +102,16 @@ def dim_patch(patch_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- balance frames
 
 
-def balance_frames(reports: DataFrame) -> DataFrame:
-    """Typed win and game counts per season, region, league, tier, map, race pair and minute.
+FRAME_KEYS = ["season_bnet_id", "region", "league", "tier", "map_id", "race", "versus_race", "frame_number"]
+
+
+def frame_order() -> list[F.Column]:
+    """Which of two frames of one key counts: that of the newest report."""
+    return [*newest(), F.col("games").desc(), F.col("wins").desc()]
+
+
+def resolved_frames(reports: DataFrame) -> DataFrame:
+    """Every frame of every report with its season, league, map and races.
 
     Film, spec and map ids are local to one report (``_file``), so each frame is
     resolved against its own report's lists: a frame without a film, or a film
@@ -111,8 +119,7 @@ def balance_frames(reports: DataFrame) -> DataFrame:
     resolves to its first element. A film finds its spec and map in its own row, as a
     report has only a few of them; frames, the long list, then join the films. That join
     shuffles on purpose: one input file holds hundreds of thousands of frames, which one
-    task would otherwise also have to resolve and sort. Reports are cumulative, so per key
-    the frame of the newest report wins; counts are never added across reports.
+    task would otherwise also have to resolve and sort.
     """
     p = F.col("request_params")
     frames = reports.select(
@@ -139,9 +146,16 @@ def balance_frames(reports: DataFrame) -> DataFrame:
         race_name(F.col("f.spec.versus_race")).alias("versus_race"),
         "f.spec.frame_duration",
     )
-    resolved = frames.join(film_dim.hint("shuffle_hash"), ["_file", "film_id"], "inner")
-    keys = ["season_bnet_id", "region", "league", "tier", "map_id", "race", "versus_race", "frame_number"]
-    best = latest_per_key(resolved, keys, [*newest(), F.col("games").desc(), F.col("wins").desc()])
+    return frames.join(film_dim.hint("shuffle_hash"), ["_file", "film_id"], "inner")
+
+
+def balance_frames(reports: DataFrame) -> DataFrame:
+    """Typed win and game counts per season, region, league, tier, map, race pair and minute.
+
+    Reports are cumulative, so per key the frame of the newest report wins; counts are never
+    added across reports.
+    """
+    best = latest_per_key(resolved_frames(reports), FRAME_KEYS, frame_order())
     return best.select(
         "season_bnet_id", "region", "league", "tier", "map_id", "map_name", "race", "versus_race",
         "frame_duration", "frame_number", "wins", "games", "ingest_ts", "_file",
@@ -245,6 +259,19 @@ def dim_character(snapshots: DataFrame) -> DataFrame:
 DIM_CHARACTER_COLUMNS = ["character_id", "region", "name", "pro_id", "pro_nickname", "first_seen", "last_seen"]
 
 
+def character_history(snapshots: DataFrame) -> DataFrame:
+    """Every name and professional identity that a character had, with the dates it held.
+
+    ``valid_to`` is the first day of the next one, NULL for the current one. A state that
+    comes back later is a new period, and days without a snapshot end none.
+    """
+    daily = latest_per_key(snapshots.where("character_id is not null"), ["character_id", "snapshot_date"], [F.col("team_id").desc()])
+    days = Window.partitionBy("character_id").orderBy("snapshot_date")
+    states = daily.select("character_id", "snapshot_date", F.struct(F.col("character_name").alias("name"), "pro_id", "pro_nickname").alias("state"))
+    changes = states.withColumn("before", F.lag("state").over(days)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select("character_id", F.col("snapshot_date").alias("valid_from"), F.lead("snapshot_date").over(days).alias("valid_to"), "state.*")
+
+
 # ---------------------------------------------------------------- hourly and daily feeds
 
 

@@ -24,7 +24,8 @@ from ladderscope.plans import serving as X
 from ladderscope.session import new_run_root
 from ladderscope.sources import export, landing, replay
 from ladderscope.sources.feeds import feed_report
-from ladderscope.sources.tables import read_stream, replace_table
+from ladderscope.sources.feeds import fetch_gaps as find_gaps
+from ladderscope.sources.tables import RAW_TABLES, read_stream, replace_table
 from ladderscope.streaming import upserts as S
 
 Inputs = pipeline.Inputs
@@ -69,6 +70,12 @@ def validate_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, feed_report(Inputs(spark, tables_dir).docs), "raw_feed_report")
 
 
+def fetch_gaps(spark: SparkSession, tables_dir: str, until: dt.datetime = L.DEFAULT_AS_OF) -> DataFrame:
+    """Days and hours for which a feed should have a landing file and has none."""
+    inputs = Inputs(spark, tables_dir)
+    return find_gaps([inputs.raw(name) for name in RAW_TABLES], until)
+
+
 # ---------------------------------------------------------------- curated tables
 
 
@@ -95,6 +102,11 @@ def build_dim_character(spark, tables_dir):
     return t.select(*C.DIM_CHARACTER_COLUMNS)
 
 
+def build_character_history(spark, tables_dir):
+    """Every name and professional identity of each character, with the dates it held."""
+    return _store(spark, C.character_history(Inputs(spark, tables_dir).team_snapshots()), "character_history")
+
+
 def build_activity_snapshot(spark, tables_dir):
     return _store(spark, Inputs(spark, tables_dir).activity_snapshot(), "fct_activity_snapshot").drop("_file")
 
@@ -178,6 +190,11 @@ def patch_event_study(spark, tables_dir):
     return _store(spark, _event_study(spark, tables_dir), "patch_event_study")
 
 
+def winrate_between_reports(spark, tables_dir):
+    """Ladder win rates dated by the growth from one balance report to the next."""
+    return _store(spark, A.winrate_between_reports(Inputs(spark, tables_dir).raw("balance_reports")), "winrate_between_reports")
+
+
 def patch_effect_by_league(spark, tables_dir):
     """Ladder win rate of each matchup before and after each patch, by region and league."""
     inputs = Inputs(spark, tables_dir)
@@ -483,7 +500,7 @@ def stream_pro_match_upsert(spark, tables_dir, root=None):
 def stream_balance_frame_upsert(spark, tables_dir, root=None):
     root = root or new_run_root(spark, "stream_balance_frames")
     S.run(read_stream(spark, tables_dir, "balance_reports"), f"{root}/_checkpoint", S.merge_balance_frames(f"{root}/table"))
-    return S.balance_frame_table(spark, f"{root}/table").select(*S.FRAME_KEYS, "wins", "games")
+    return S.balance_frame_table(spark, f"{root}/table").select(*C.FRAME_KEYS, "wins", "games")
 
 
 def stream_hourly_activity(spark, tables_dir, root=None):

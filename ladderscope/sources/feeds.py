@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderscope.operators.dedup import latest_per_key
@@ -61,3 +64,34 @@ def feed_report(docs: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(text.isin("[]", "{}"), F.lit(False))).alias("empty_payloads"),
         F.max("ingest_ts").alias("last_ingest_ts"),
     )
+
+
+def fetch_gaps(tables: Sequence[DataFrame], until: datetime) -> DataFrame:
+    """Stretches of days, or hours of hourly feeds, for which a feed has no landing file.
+
+    Only the ``_file`` paths of the ``tables`` count, and slots that start before ``until``. A
+    feed is expected from its first file on, so one that has stopped has a gap up to ``until``.
+    Paths that lack a folder or name an impossible day or hour are left out.
+    """
+    paths = tables[0].select("_file")
+    for table in tables[1:]:
+        paths = paths.unionByName(table.select("_file"))
+
+    def folder(name: str) -> F.Column:
+        return F.nullif(F.regexp_extract("_file", f"(?:^|/){name}=([^/]+)/", 1), F.lit(""))
+
+    hourly = F.col("endpoint").isin(*HOURLY_ENDPOINTS)
+    slots = paths.distinct().select(folder("source").alias("source"), folder("endpoint").alias("endpoint"), folder("dt").alias("dt"), folder("hh").alias("hh"))
+    start = F.try_to_timestamp(F.concat("dt", F.lit(" "), F.when(hourly, F.col("hh")).otherwise("00")), F.lit("yyyy-MM-dd HH"))
+    slots = slots.where("source is not null and endpoint is not null").select("source", "endpoint", start.alias("slot"), F.when(hourly, 3600).otherwise(86400).alias("seconds"))
+    slots = slots.where(F.col("slot") < F.lit(until)).distinct()
+    following = F.lead("slot").over(Window.partitionBy("source", "endpoint").orderBy("slot"))
+    gaps = slots.select(
+        "source",
+        "endpoint",
+        F.timestamp_seconds(F.unix_timestamp("slot") + F.col("seconds")).alias("gap_start"),
+        F.coalesce(following, F.lit(until)).alias("gap_end"),
+        "seconds",
+    )
+    missing = F.ceil((F.unix_timestamp("gap_end") - F.unix_timestamp("gap_start")) / F.col("seconds"))
+    return gaps.withColumn("missing", missing).where("missing > 0").drop("seconds")
