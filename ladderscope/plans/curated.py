@@ -404,6 +404,11 @@ def league_composition(league_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- professional results
 
 
+def period_number(uri: str) -> F.Column:
+    """The rating period that a period's URI ends in; NULL without a number."""
+    return F.regexp_extract(uri, r"(\d+)/?$", 1).try_cast("int")
+
+
 def pro_matches(raw: DataFrame) -> DataFrame:
     """Latest version of each series, one row per side, Terran, Protoss and Zerg only.
 
@@ -431,7 +436,7 @@ def pro_matches(raw: DataFrame) -> DataFrame:
         "score",
         "opponent_score",
         "offline",
-        F.regexp_extract("period", r"(\d+)/?$", 1).try_cast("int").alias("period_id"),
+        period_number("period").alias("period_id"),
         (F.col("score") > F.col("opponent_score")).alias("is_win"),
     )
 

@@ -20,6 +20,7 @@ from ladderscope.plans import curated as C
 from ladderscope.plans import ladder_matches as M
 from ladderscope.plans import opponents as L
 from ladderscope.plans import pro as P
+from ladderscope.plans import persons, quarantine
 from ladderscope.plans import serving as X
 from ladderscope.session import new_run_root
 from ladderscope.sources import export, landing, replay
@@ -65,6 +66,13 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str, root: str | None =
     return replay.load_reports(spark, root).drop("step")
 
 
+def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set records with faults aside, and count the faults of every landing file."""
+    root = new_run_root(spark, "quarantine")
+    bad = quarantine.bad_records(Inputs(spark, tables_dir).raw)
+    return quarantine.fault_counts({name: replace_table(rows, root, name) for name, rows in bad.items()})
+
+
 def validate_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: loaded documents, null and empty payloads, last ingest time."""
     return _store(spark, feed_report(Inputs(spark, tables_dir).docs), "raw_feed_report")
@@ -107,6 +115,14 @@ def build_character_history(spark, tables_dir):
     return _store(spark, C.character_history(Inputs(spark, tables_dir).team_snapshots()), "character_history")
 
 
+def link_player_accounts(spark, tables_dir):
+    """The person behind each character, found through shared battle tags and professional ids."""
+    inputs, root = Inputs(spark, tables_dir), new_run_root(spark, "persons")
+    ties = persons.account_ties(inputs.raw("team_snapshots"), inputs.raw("character_matches"))
+    linked = persons.link_persons(ties, lambda df, name: replace_table(df, root, name))
+    return replace_table(linked, root, "character_persons")
+
+
 def build_activity_snapshot(spark, tables_dir):
     return _store(spark, Inputs(spark, tables_dir).activity_snapshot(), "fct_activity_snapshot").drop("_file")
 
