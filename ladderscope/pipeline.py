@@ -184,8 +184,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str) -> dict[str,
 
     Call it again with the same ``root`` for the next day or after a stop: the raw tables
     and the load's progress stay there, so nothing is loaded twice. Every call rebuilds the
-    later layers in a folder of its own below ``root/runs``, named by its UTC start time,
-    and adds a publication to ``root/site``, whose newest complete one readers show.
+    later layers in a folder of its own below ``root/runs``, named by its UTC start time
+    (``newest_run`` finds the latest that was finished), and adds a publication to ``root/site``, whose newest complete one readers show.
     """
     configure(spark)
     raw_root = f"{root}/raw"
@@ -196,6 +196,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str) -> dict[str,
     cur = refresh_curated(inputs, f"{root}/curated")
     an = refresh_analyses(cur, f"{root}/analysis")
     published = publish(exports(an), new_publication(site))
+    spark.range(1).write.parquet(f"{root}/done")
     written = {"raw": raw_root, "raw_feed_report": f"{root}/raw_feed_report"}
     written.update({f"curated.{k}": f"{root}/curated/{k}" for k in cur})
     written.update({f"analysis.{k}": f"{root}/analysis/{k}" for k in an})
@@ -203,5 +204,14 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str) -> dict[str,
     return written
 
 
+def newest_run(spark: SparkSession, root: str) -> str:
+    """Folder of the newest finished ``daily_refresh`` below ``root``: its ``curated`` and ``analysis`` tables.
+
+    ``done`` is written last, so a run that has it is complete. Raises where there is none yet.
+    """
+    done = spark.read.parquet(f"{root.rstrip('/')}/runs/*/done").select("_metadata.file_path")
+    return done.agg(F.max("file_path")).first()[0].rsplit("/done/", 1)[0]
+
+
 def written_counts(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
     return _counts(spark, {k: f"{root}/{k}" for k in tables})

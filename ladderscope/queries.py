@@ -249,7 +249,9 @@ def league_transition_matrix(spark, tables_dir):
 
 def race_migration_flow(spark, tables_dir):
     inputs = Inputs(spark, tables_dir)
-    return _store(spark, A.race_migration_flow(_releases(inputs), inputs.team_snapshots()), "race_migration_flow")
+    # stored first, the few releases are known to be small and reach the snapshots by broadcast
+    releases = _store(spark, _releases(inputs), "patch_releases")
+    return _store(spark, A.race_migration_flow(releases, inputs.team_snapshots()), "race_migration_flow")
 
 
 def climb_rate_by_race(spark, tables_dir):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ladderscope import queries
+from ladderscope import pipeline, queries
 from ladderscope.plans import reference_sql
 from tests.conftest import duckdb_frame
 
@@ -68,3 +68,13 @@ def test_refresh_analysis_tables_writes_each_table_whole(spark, odd):
     assert set(got) == set(ANALYSES)
     for table in ANALYSES:
         assert got[table] == len(duckdb_frame(odd, sql[table])), table
+
+
+def test_the_newest_finished_run_is_found(spark, tmp_path):
+    for run, finished in (("20260501T1", True), ("20260502T1", True), ("20260503T1", False)):
+        spark.range(3).write.parquet(str(tmp_path / "runs" / run / "curated" / "dim_season"))
+        if finished:
+            spark.range(1).write.parquet(str(tmp_path / "runs" / run / "done"))
+    newest = pipeline.newest_run(spark, str(tmp_path))
+    assert newest.endswith("/runs/20260502T1")
+    assert spark.read.parquet(f"{newest}/curated/dim_season").count() == 3
