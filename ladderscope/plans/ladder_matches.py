@@ -18,8 +18,7 @@ from ladderscope.functions.domain import matchup, race_from_uid, rate, rates_dif
 from ladderscope.operators.dedup import latest_per_key
 from ladderscope.operators.joins import as_of_join, day_band
 from ladderscope.plans.curated import newest
-
-CANONICAL_MATCHUPS = ["PvT", "TvZ", "ZvP"]
+from ladderscope.plans.serving import CANONICAL as CANONICAL_MATCHUPS
 
 
 def match_sides(raw_matches: DataFrame) -> DataFrame:

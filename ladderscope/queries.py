@@ -206,6 +206,13 @@ def patch_event_study(spark, tables_dir):
     return _store(spark, _event_study(spark, tables_dir), "patch_event_study")
 
 
+def patch_effect_net_of_players(spark, tables_dir):
+    """How each patch shifted professional matchups, apart from who happened to play."""
+    inputs = Inputs(spark, tables_dir)
+    effect = P.patch_effect_net_of_players(_releases(inputs), inputs.pro_matches())
+    return _store(spark, effect, "patch_effect_net_of_players")
+
+
 def winrate_between_reports(spark, tables_dir):
     """Ladder win rates dated by the growth from one balance report to the next."""
     return _store(spark, A.winrate_between_reports(Inputs(spark, tables_dir).raw("balance_reports")), "winrate_between_reports")
